@@ -38,8 +38,14 @@ def detail_rows(rows: DataFrame) -> DataFrame:
     payload = F.struct(*[F.col(c) for c in DETAIL_COLUMNS if c not in
                          ("student_number", "term_code", "subject_number")],
                        F.col("landed_at"), F.col("request_id"))
+    # First load wins; within it, the best (lowest) grade, as a repeated
+    # subject row in one load carries the worse grade second.
+    order = F.struct(F.col("landed_at"), F.col("request_id"),
+                     F.col("equivalent_grade").isNull(), F.col("equivalent_grade"),
+                     F.coalesce(F.isnan("final_average"), F.lit(True)), F.col("final_average"),
+                     F.col("code"), F.col("descriptive"), F.col("units"), F.col("remarks"))
     first = (r.groupBy("student_number", "term_code", "subject_number")
-             .agg(F.min_by(payload, L.load_key()).alias("d")))
+             .agg(F.min_by(payload, order).alias("d")))
     return first.select(*[F.col(c) if c in ("student_number", "term_code", "subject_number")
                           else F.col(f"d.{c}").alias(c) for c in DETAIL_COLUMNS],
                         F.col("d.landed_at").alias("landed_at"),

@@ -41,6 +41,17 @@ VERSION_SCHEMA = T.StructType(
 
 _LOAD_COLUMNS = [c for c in schemas.RECORD_COLUMNS if c != "entry_number"] + ["request_id", "landed_at"]
 
+# The fold only sees what decides an entry number; payload columns are joined
+# back afterwards, which keeps the Arrow batches narrow and NaN grades intact.
+_KEY_COLUMNS = ["student_number", "landed_at", "request_id", "term_code", "subject_number", "code",
+                "equivalent_grade"]
+_STATE_COLUMNS = ["student_number", "term_code", "subject_number", "code", "equivalent_grade",
+                  "entry_number"]
+STORED_KEYS = T.StructType(
+    [schemas.GRADE_ROWS[c] for c in ["student_number", "request_id", "term_code", "subject_number",
+                                      "code", "equivalent_grade"]]
+    + [T.StructField("entry_number", T.IntegerType()), T.StructField("is_correction", T.BooleanType())])
+
 
 def load_rows(rows: DataFrame) -> DataFrame:
     """Staging rows ready to version: year level from their own load, keys present."""
@@ -50,16 +61,18 @@ def load_rows(rows: DataFrame) -> DataFrame:
 
 
 def _none(v):
-    return None if v is None or (isinstance(v, float) and v != v) or v is pd.NA else v
+    return None if v is None or v is pd.NA or (isinstance(v, float) and v != v) else v
 
 
 def replay_student(stored: pd.DataFrame, incoming: pd.DataFrame, by_term: bool) -> pd.DataFrame:
     """Apply one student's incoming loads, in load order, on top of their stored rows.
 
-    Returns only the rows the loads add.  ``by_term`` keys versions by
-    (code, term) instead of code, so a retaken subject is versioned per attempt.
+    ``stored`` has _STATE_COLUMNS, ``incoming`` has _KEY_COLUMNS (one row per
+    distinct key within a load).  Returns the keys the loads store, with their
+    entry number and whether each was a correction.  ``by_term`` keys versions
+    by (code, term) instead of code, so a retaken subject is versioned per attempt.
     """
-    cols = list(VERSION_SCHEMA.names)
+    cols = list(STORED_KEYS.names)
     if incoming.empty:
         return pd.DataFrame(columns=cols)
     keys: set = set()
@@ -84,10 +97,10 @@ def replay_student(stored: pd.DataFrame, incoming: pd.DataFrame, by_term: bool)
                  int(r.entry_number))
 
     inc = incoming.sort_values(["landed_at", "request_id", "term_code", "subject_number",
-                                "code", "equivalent_grade", "descriptive"],
-                               na_position="first", kind="mergesort")
+                                "code", "equivalent_grade"], na_position="first", kind="mergesort")
+    student = int(inc["student_number"].iloc[0])
     added = []
-    for _, load in inc.groupby(["landed_at", "request_id"], sort=False):
+    for (_, request_id), load in inc.groupby(["landed_at", "request_id"], sort=False):
         candidates = []
         changed = set()
         for r in load.itertuples(index=False):
@@ -95,33 +108,27 @@ def replay_student(stored: pd.DataFrame, incoming: pd.DataFrame, by_term: bool)
             term, grade = int(r.term_code), float(r.equivalent_grade)
             cur = state.get(vkey(code, term)) if code is not None else None
             if cur is None:
-                candidates.append((r, 1, False))
+                candidates.append((code, term, int(r.subject_number), grade, 1, False))
                 continue
             top, grades = cur
             if any(g != grade for g in grades):
-                candidates.append((r, top + 1, True))
+                candidates.append((code, term, int(r.subject_number), grade, top + 1, True))
                 changed.add((code, term))
             if grade in grades:
-                candidates.append((r, top, False))
+                candidates.append((code, term, int(r.subject_number), grade, top, False))
         stored_now = []
-        for r, entry, is_change in candidates:
-            code, term = _none(r.code), int(r.term_code)
+        for code, term, subj, grade, entry, is_change in candidates:
             if not is_change and code is not None and (code, term) in changed:
                 continue
-            k = (term, int(r.subject_number), float(r.equivalent_grade), entry)
+            k = (term, subj, grade, entry)
             if k in keys:
                 continue
             keys.add(k)
-            stored_now.append((r, entry, is_change))
-        for r, entry, is_change in stored_now:
-            remember(_none(r.code), int(r.term_code), int(r.subject_number),
-                     float(r.equivalent_grade), entry)
-            row = r._asdict()
-            row["entry_number"] = entry
-            row["is_correction"] = is_change
-            added.append(row)
-    out = pd.DataFrame(added, columns=cols)
-    return out
+            stored_now.append((code, term, subj, grade, entry, is_change))
+        for code, term, subj, grade, entry, is_change in stored_now:
+            remember(code, term, subj, grade, entry)
+            added.append((student, int(request_id), term, subj, code, grade, entry, is_change))
+    return pd.DataFrame(added, columns=cols)
 
 
 def _fold_fn(by_term: bool):
@@ -131,7 +138,7 @@ def _fold_fn(by_term: bool):
 
 
 def _fold_fresh_fn(by_term: bool):
-    empty = pd.DataFrame(columns=list(VERSION_SCHEMA.names))
+    empty = pd.DataFrame(columns=_STATE_COLUMNS)
 
     def fold(incoming: pd.DataFrame) -> pd.DataFrame:
         return replay_student(empty, incoming, by_term)
@@ -139,19 +146,38 @@ def _fold_fresh_fn(by_term: bool):
 
 
 def apply_loads(record: DataFrame | None, loads: DataFrame, by_term: bool = False) -> DataFrame:
-    """Rows that ``loads`` (output of ``load_rows``) add to ``record``.
+    """Rows that ``loads`` (output of ``load_rows``) add to ``record`` (VERSION_SCHEMA).
 
-    ``record`` is the stored record (VERSION_SCHEMA) or None when starting
-    empty.  Only stored rows of students present in ``loads`` are shuffled to
-    the fold.  The new record is ``record`` plus the returned rows.
+    Only the deciding columns go through the per-student fold, and only stored
+    rows of students present in ``loads`` are shuffled to it.  Each stored key
+    then takes its other columns from a load row with that key (the first by
+    grade and final average when a load repeats a key).  The new record is
+    ``record`` plus the returned rows.
     """
+    keys_in = loads.select(*_KEY_COLUMNS).distinct()
     if record is None:
-        return loads.groupBy("student_number").applyInPandas(_fold_fresh_fn(by_term), VERSION_SCHEMA)
-    touched = loads.select("student_number").distinct()
-    relevant = record.join(touched, "student_number", "left_semi")
-    return (relevant.groupBy("student_number")
-            .cogroup(loads.groupBy("student_number"))
-            .applyInPandas(_fold_fn(by_term), VERSION_SCHEMA))
+        stored = keys_in.groupBy("student_number").applyInPandas(_fold_fresh_fn(by_term), STORED_KEYS)
+    else:
+        touched = loads.select("student_number").distinct()
+        relevant = record.join(touched, "student_number", "left_semi").select(*_STATE_COLUMNS)
+        stored = (relevant.groupBy("student_number")
+                  .cogroup(keys_in.groupBy("student_number"))
+                  .applyInPandas(_fold_fn(by_term), STORED_KEYS))
+    match = ["request_id", "term_code", "subject_number", "equivalent_grade"]
+    src = loads.select(*[F.col(c).alias(f"_l_{c}") for c in _LOAD_COLUMNS])
+    cond = ([stored[c] == src[f"_l_{c}"] for c in match]
+            + [stored["code"].eqNullSafe(src["_l_code"])])
+    rest = [c for c in _LOAD_COLUMNS if c not in match + ["code", "student_number"]]
+    detail = F.struct(*[F.col(f"_l_{c}").alias(c) for c in rest])
+    fa = F.col("_l_final_average")
+    pick = F.struct(F.coalesce(F.isnan(fa), F.lit(True)).alias("nan_last"), fa.alias("fa"),
+                    F.col("_l_descriptive").alias("d"), F.col("_l_units").alias("u"),
+                    F.col("_l_remarks").alias("r"), F.col("_l_program").alias("p"))
+    joined = (stored.join(src, cond, "inner")
+              .groupBy(*STORED_KEYS.names)
+              .agg(F.min_by(detail, pick).alias("x")))
+    out = joined.select(*STORED_KEYS.names, "x.*")
+    return out.select(*VERSION_SCHEMA.names)
 
 
 def bronze_versions(rows: DataFrame, by_term: bool = False) -> DataFrame:
