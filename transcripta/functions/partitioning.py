@@ -1,0 +1,21 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` when it arrives in fewer splits than the cluster has cores.
+
+    A large compressed file of page text can be a single Parquet row group and
+    so a single task, which would parse every page on one core.  Hashing by the
+    load key spreads the parsing and also clusters each load, so later per-load
+    steps need no further exchange.  Inputs that already arrive in many splits
+    (the normal case at scale) are left alone: moving all raw bytes would cost
+    more than it saves.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, *keys)
+    return df

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from transcripta.functions import text as X
+from transcripta.functions.partitioning import spread_by
 
 DATA_ROW_WIDTH = 8
 
@@ -46,16 +47,19 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
     """
     j = F.from_json(F.col("payload"), _JSON_SCHEMA,
                     {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"})
-    d = payloads.select(*PAYLOAD_KEYS, "payload", j.alias("_j"))
+    d = spread_by(payloads, "request_id").select(*PAYLOAD_KEYS, "payload", j.alias("_j"))
     body_ends_object = F.rtrim(F.col("payload")).endswith("}")
     valid = (F.col("payload").isNotNull() & F.col("_j._corrupt_record").isNull() & body_ends_object)
     status = (F.when(~valid, "failed")
               .when(F.col("_j.list").isNull(), "no_list")
               .otherwise("ok"))
-    return d.select(*PAYLOAD_KEYS, status.alias("status"),
-                    F.when(valid, F.col("_j.list")).alias("html"),
-                    F.when(F.col("payload").isNull(), "payload is NULL")
-                    .when(~valid, "payload is not valid JSON").alias("error"))
+    decoded = F.struct(status.alias("status"), F.when(valid, F.col("_j.list")).alias("html"),
+                       F.when(F.col("payload").isNull(), "payload is NULL")
+                       .when(~valid, "payload is not valid JSON").alias("error"))
+    # Emitted through a generator: filters on the decoded fields then stay
+    # after the exchange instead of being pushed below it, where they would
+    # decode every body a second time in the scan task.
+    return d.select(*PAYLOAD_KEYS, F.inline_outer(F.array(decoded)))
 
 
 def payload_html(payloads: DataFrame) -> DataFrame:
@@ -71,14 +75,34 @@ def payload_error_log(payloads: DataFrame) -> DataFrame:
 
 
 def payload_table_rows(html_rows: DataFrame) -> DataFrame:
-    """Each ``tr`` of a page with its index, the page's header texts and its cell texts."""
+    """Each ``tr`` of a page with its index, the page's header texts and its cell texts.
+
+    All markup work happens once per page, before the rows are exploded: the
+    page's headers, the position of every named column among them, and the
+    cells of every row.  Later steps only read attributes, so Catalyst cannot
+    inline (and repeat) the regular expressions into each use.
+    """
     ok = html_rows.filter(~F.col("failed"))
     headers = F.transform(F.regexp_extract_all(F.col("html"), _re(_TH), F.lit(1)), X.element_text)
-    pages = ok.select(*PAYLOAD_KEYS, headers.alias("headers"),
-                      F.posexplode(F.regexp_extract_all(F.col("html"), _re(_TR), F.lit(1)))
-                      .alias("row_index", "tr"))
-    cells = F.transform(F.regexp_extract_all(F.col("tr"), _re(_TD), F.lit(1)), X.text_nodes_joined)
-    return pages.select(*PAYLOAD_KEYS, F.col("row_index").cast("int"), "headers", cells.alias("cells"))
+    tight = X.tighten_markup(F.col("html"))
+    rows = F.transform(F.regexp_extract_all(tight, _re(_TR), F.lit(1)),
+                       lambda tr: F.transform(F.regexp_extract_all(tr, _re(_TD), F.lit(1)),
+                                              X.tightened_text))
+    pages = ok.select(*PAYLOAD_KEYS, headers.alias("headers"), rows.alias("_rows"))
+    names = F.transform("headers", X.normalize_header)
+    positions = F.transform(F.array(*[F.lit(_HEADER_OF.get(c, c)) for c in CELL_COLUMNS]),
+                            lambda k: F.array_position(F.col("_names"), k).cast("int"))
+    bound = (F.size("_names") == DATA_ROW_WIDTH) & (F.size(F.array_distinct("_names")) == DATA_ROW_WIDTH)
+    pages = (pages.withColumn("_names", names)
+             .select(*PAYLOAD_KEYS, "headers", "_rows", bound.alias("_bound"), positions.alias("_pos")))
+    # Rows are emitted by a generator together with the page's header
+    # binding, so later filters (row shape, header check) evaluate after it
+    # and never push page parsing into a second, earlier evaluation.
+    per_row = F.transform("_rows", lambda r, i: F.struct(
+        i.cast("int").alias("row_index"), r.alias("cells"),
+        F.col("_bound").alias("_bound"), F.col("_pos").alias("_pos")))
+    return pages.select(*PAYLOAD_KEYS, "headers", F.inline_outer(per_row)).filter(
+        F.col("row_index").isNotNull())
 
 
 def payload_data_rows(table_rows: DataFrame) -> DataFrame:
@@ -90,13 +114,10 @@ def payload_data_rows(table_rows: DataFrame) -> DataFrame:
 def payload_named_rows(data_rows: DataFrame) -> DataFrame:
     """Bind each cell to its own page's normalized header; pages whose eight
     headers are not distinct give no rows."""
-    norm = F.transform("headers", X.normalize_header)
-    d = (data_rows.withColumn("_names", norm)
-         .filter((F.size("_names") == DATA_ROW_WIDTH)
-                 & (F.size(F.array_distinct("_names")) == DATA_ROW_WIDTH)))
+    d = data_rows.filter(F.col("_bound"))
     out = []
-    for c in CELL_COLUMNS:
-        pos = F.array_position("_names", _HEADER_OF.get(c, c)).cast("int")
+    for i, c in enumerate(CELL_COLUMNS):
+        pos = F.element_at("_pos", i + 1)
         out.append(F.when(pos > 0, F.element_at("cells", pos)).alias(c))
     return d.select(*PAYLOAD_KEYS, "row_index", *out)
 
@@ -139,7 +160,8 @@ def payload_programs(html_rows: DataFrame, calendar: DataFrame) -> DataFrame:
                         program.alias("program"))
 
 
-def _typed(graded: DataFrame, calendar: DataFrame) -> DataFrame:
+def typed_rows(graded: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Graded rows with their calendar attributes and a reject ``reason`` (NULL to stage)."""
     cal = F.broadcast(calendar.select("term", "semester", "school_year", "term_code"))
     g = graded.join(cal, "term", "left")
     units_ok = F.col("units").rlike(_INTEGER) & F.col("units").try_cast("int").isNotNull()
@@ -154,9 +176,14 @@ def _typed(graded: DataFrame, calendar: DataFrame) -> DataFrame:
     return g.withColumn("reason", reason)
 
 
-def stage(graded: DataFrame, html_rows: DataFrame, calendar: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split graded rows into typed staging rows and rejects with a reason."""
-    t = _typed(graded, calendar)
+def stage(graded: DataFrame, html_rows: DataFrame, calendar: DataFrame,
+          typed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split graded rows into typed staging rows and rejects with a reason.
+
+    ``typed`` may pass in ``typed_rows`` already written once, so staging and
+    rejects do not parse the pages twice.
+    """
+    t = typed if typed is not None else typed_rows(graded, calendar)
     programs = payload_programs(html_rows, calendar).select("request_id", "program")
     staged = (t.filter(F.col("reason").isNull())
               .join(programs, "request_id", "left")

@@ -11,6 +11,7 @@ from transcripta.sources import TableStore, read_table
 STAGING = "staging"
 REJECTS = "payload_rejects"
 ERRORS = "payload_error_log"
+TYPED = "graded_rows_typed"
 
 
 def _payloads(spark, data_dir):
@@ -81,7 +82,11 @@ def payload_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_ingest(spark: SparkSession, payloads: DataFrame, calendar: DataFrame,
                store: TableStore, batch_id: int = 0) -> None:
     """Write staging rows, the rejects quarantine and the error log for whole loads."""
-    staged, rejects, errors = I.ingest(payloads, calendar)
+    graded, html = I.graded_rows(payloads)
+    store.write_version(TYPED, I.typed_rows(graded, calendar), batch_id)
+    typed = store.read(TYPED, version=batch_id)
+    staged, rejects = I.stage(graded, html, calendar, typed=typed)
+    errors = I.payload_error_log(payloads)
     store.write_version(STAGING, staged, batch_id)
     store.write_version(REJECTS, rejects, batch_id)
     store.append(ERRORS, errors, batch_id)
