@@ -92,42 +92,56 @@ def replay_student(stored: pd.DataFrame, incoming: pd.DataFrame, by_term: bool)
         elif entry == cur[0]:
             cur[1].add(grade)
 
-    for r in stored.itertuples(index=False):
-        remember(_none(r.code), int(r.term_code), int(r.subject_number), float(r.equivalent_grade),
-                 int(r.entry_number))
-
-    inc = incoming.sort_values(["landed_at", "request_id", "term_code", "subject_number",
-                                "code", "equivalent_grade"], na_position="first", kind="mergesort")
-    student = int(inc["student_number"].iloc[0])
+    for code, term, subj, grade, entry in zip(stored["code"].tolist(), stored["term_code"].tolist(),
+                                              stored["subject_number"].tolist(),
+                                              stored["equivalent_grade"].tolist(),
+                                              stored["entry_number"].tolist()):
+        remember(_none(code), int(term), int(subj), float(grade), int(entry))
+
+    # Plain lists: the fold is a tight loop, and per-row pandas access would dominate it.
+    cols_in = {c: incoming[c].tolist() for c in _KEY_COLUMNS}
+    codes = [_none(c) for c in cols_in["code"]]
+    order = sorted(range(len(codes)), key=lambda i: (
+        cols_in["landed_at"][i], cols_in["request_id"][i], cols_in["term_code"][i],
+        cols_in["subject_number"][i], codes[i] is not None, codes[i] or "", cols_in["equivalent_grade"][i]))
+    student = int(cols_in["student_number"][0])
     added = []
-    for (_, request_id), load in inc.groupby(["landed_at", "request_id"], sort=False):
+    i = 0
+    while i < len(order):
+        load_id = (cols_in["landed_at"][order[i]], cols_in["request_id"][order[i]])
+        j = i
+        while j < len(order) and (cols_in["landed_at"][order[j]], cols_in["request_id"][order[j]]) == load_id:
+            j += 1
         candidates = []
         changed = set()
-        for r in load.itertuples(index=False):
-            code = _none(r.code)
-            term, grade = int(r.term_code), float(r.equivalent_grade)
+        for k in order[i:j]:
+            code = codes[k]
+            term, subj = int(cols_in["term_code"][k]), int(cols_in["subject_number"][k])
+            grade = float(cols_in["equivalent_grade"][k])
             cur = state.get(vkey(code, term)) if code is not None else None
             if cur is None:
-                candidates.append((code, term, int(r.subject_number), grade, 1, False))
+                candidates.append((code, term, subj, grade, 1, False))
                 continue
             top, grades = cur
             if any(g != grade for g in grades):
-                candidates.append((code, term, int(r.subject_number), grade, top + 1, True))
+                candidates.append((code, term, subj, grade, top + 1, True))
                 changed.add((code, term))
             if grade in grades:
-                candidates.append((code, term, int(r.subject_number), grade, top, False))
+                candidates.append((code, term, subj, grade, top, False))
         stored_now = []
         for code, term, subj, grade, entry, is_change in candidates:
             if not is_change and code is not None and (code, term) in changed:
                 continue
-            k = (term, subj, grade, entry)
-            if k in keys:
+            key = (term, subj, grade, entry)
+            if key in keys:
                 continue
-            keys.add(k)
+            keys.add(key)
             stored_now.append((code, term, subj, grade, entry, is_change))
+        request_id = int(load_id[1])
         for code, term, subj, grade, entry, is_change in stored_now:
             remember(code, term, subj, grade, entry)
-            added.append((student, int(request_id), term, subj, code, grade, entry, is_change))
+            added.append((student, request_id, term, subj, code, grade, entry, is_change))
+        i = j
     return pd.DataFrame(added, columns=cols)
 
 
