@@ -90,6 +90,10 @@ class TableStore:
         df.write.mode("overwrite").parquet(path)
         return path
 
+    def read_batch(self, name: str, batch_id: int, schema=None) -> DataFrame:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(f"{self.root}/{name}/batch={batch_id}")
+
     def batches(self, name: str) -> list[int]:
         out = []
         for child in self._children(f"{self.root}/{name}"):
@@ -98,12 +102,16 @@ class TableStore:
                 out.append(int(m.group(1)))
         return sorted(out)
 
-    def read_log(self, name: str, schema) -> DataFrame:
-        """All complete batches of an append-only table."""
-        paths = [f"{self.root}/{name}/batch={b}" for b in self.batches(name)]
+    def read_log(self, name: str, schema, at_most: int | None = None) -> DataFrame:
+        """All complete batches of an append-only table (up to batch ``at_most``)."""
+        paths = [f"{self.root}/{name}/batch={b}" for b in self.batches(name)
+                 if at_most is None or b <= at_most]
         if not paths:
+            if schema is None:
+                raise ValueError(f"table {name} has no batches yet and no schema was given")
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*paths)
 
     # -- markers -------------------------------------------------------------
     def mark(self, name: str) -> None:
