@@ -10,8 +10,9 @@ changed or deleted.
 
 Whether a load stores a row depends on everything stored before it, so the
 replay is a fold, not a join.  Every step only looks at one student's rows, so
-the fold runs per student in ``applyInPandas``: Spark hash-partitions students
-across tasks and each task replays its students' loads in order.  The record
+the fold runs per student in ``mapInPandas``: Spark hash-partitions and sorts
+rows by student, and each task replays its students' loads in order, holding
+one student at a time.  The record
 is append-only, so an incremental run only needs the stored rows of the
 students in the new loads and returns just the rows it adds.
 """
@@ -64,17 +65,19 @@ def _none(v):
     return None if v is None or v is pd.NA or (isinstance(v, float) and v != v) else v
 
 
-def replay_student(stored: pd.DataFrame, incoming: pd.DataFrame, by_term: bool) -> pd.DataFrame:
+# Positions in a fold row: (_stored, student, landed_at, request_id, term, subject, code, grade, entry).
+_S, _STU, _AT, _REQ, _TERM, _SUBJ, _CODE, _GRADE, _ENTRY = range(9)
+
+
+def replay_student(rows: list, by_term: bool) -> list:
     """Apply one student's incoming loads, in load order, on top of their stored rows.
 
-    ``stored`` has _STATE_COLUMNS, ``incoming`` has _KEY_COLUMNS (one row per
-    distinct key within a load).  Returns the keys the loads store, with their
-    entry number and whether each was a correction.  ``by_term`` keys versions
-    by (code, term) instead of code, so a retaken subject is versioned per attempt.
+    ``rows`` are fold rows of one student: stored ones carry their entry
+    number, incoming ones (one per distinct key within a load) their load.
+    Returns the stored keys the loads add as (student, request_id, term,
+    subject, code, grade, entry, is_correction).  ``by_term`` keys versions by
+    (code, term) instead of code, so a retaken subject is versioned per attempt.
     """
-    cols = list(STORED_KEYS.names)
-    if incoming.empty:
-        return pd.DataFrame(columns=cols)
     keys: set = set()
     state: dict = {}  # version key -> [max entry, set of grades at that entry]
 
@@ -92,32 +95,26 @@ def replay_student(stored: pd.DataFrame, incoming: pd.DataFrame, by_term: bool)
         elif entry == cur[0]:
             cur[1].add(grade)
 
-    for code, term, subj, grade, entry in zip(stored["code"].tolist(), stored["term_code"].tolist(),
-                                              stored["subject_number"].tolist(),
-                                              stored["equivalent_grade"].tolist(),
-                                              stored["entry_number"].tolist()):
-        remember(_none(code), int(term), int(subj), float(grade), int(entry))
-
-    # Plain lists: the fold is a tight loop, and per-row pandas access would dominate it.
-    cols_in = {c: incoming[c].tolist() for c in _KEY_COLUMNS}
-    codes = [_none(c) for c in cols_in["code"]]
-    order = sorted(range(len(codes)), key=lambda i: (
-        cols_in["landed_at"][i], cols_in["request_id"][i], cols_in["term_code"][i],
-        cols_in["subject_number"][i], codes[i] is not None, codes[i] or "", cols_in["equivalent_grade"][i]))
-    student = int(cols_in["student_number"][0])
+    incoming = []
+    for r in rows:
+        if r[_S]:
+            remember(_none(r[_CODE]), int(r[_TERM]), int(r[_SUBJ]), float(r[_GRADE]), int(r[_ENTRY]))
+        else:
+            incoming.append(r)
+    incoming.sort(key=lambda r: (r[_AT], r[_REQ], r[_TERM], r[_SUBJ], _none(r[_CODE]) is not None,
+                                 _none(r[_CODE]) or "", r[_GRADE]))
     added = []
-    i = 0
-    while i < len(order):
-        load_id = (cols_in["landed_at"][order[i]], cols_in["request_id"][order[i]])
+    i, n = 0, len(incoming)
+    while i < n:
+        load_id = (incoming[i][_AT], incoming[i][_REQ])
         j = i
-        while j < len(order) and (cols_in["landed_at"][order[j]], cols_in["request_id"][order[j]]) == load_id:
+        while j < n and (incoming[j][_AT], incoming[j][_REQ]) == load_id:
             j += 1
         candidates = []
         changed = set()
-        for k in order[i:j]:
-            code = codes[k]
-            term, subj = int(cols_in["term_code"][k]), int(cols_in["subject_number"][k])
-            grade = float(cols_in["equivalent_grade"][k])
+        for r in incoming[i:j]:
+            code = _none(r[_CODE])
+            term, subj, grade = int(r[_TERM]), int(r[_SUBJ]), float(r[_GRADE])
             cur = state.get(vkey(code, term)) if code is not None else None
             if cur is None:
                 candidates.append((code, term, subj, grade, 1, False))
@@ -137,26 +134,49 @@ def replay_student(stored: pd.DataFrame, incoming: pd.DataFrame, by_term: bool)
                 continue
             keys.add(key)
             stored_now.append((code, term, subj, grade, entry, is_change))
-        request_id = int(load_id[1])
+        student, request_id = int(incoming[i][_STU]), int(load_id[1])
         for code, term, subj, grade, entry, is_change in stored_now:
             remember(code, term, subj, grade, entry)
             added.append((student, request_id, term, subj, code, grade, entry, is_change))
         i = j
-    return pd.DataFrame(added, columns=cols)
+    return added
 
 
-def _fold_fn(by_term: bool):
-    def fold(key, stored: pd.DataFrame, incoming: pd.DataFrame) -> pd.DataFrame:
-        return replay_student(stored, incoming, by_term)
-    return fold
+_FOLD_INPUT = T.StructType(
+    [T.StructField("_stored", T.BooleanType())]
+    + [schemas.GRADE_ROWS[c] for c in _KEY_COLUMNS]
+    + [T.StructField("entry_number", T.IntegerType())])
 
 
-def _fold_fresh_fn(by_term: bool):
-    empty = pd.DataFrame(columns=_STATE_COLUMNS)
+def _fold_partitions(by_term: bool):
+    """mapInPandas body: rows arrive clustered and sorted by student; fold one student at a time.
 
-    def fold(incoming: pd.DataFrame) -> pd.DataFrame:
-        return replay_student(empty, incoming, by_term)
-    return fold
+    Only the current student's rows are held, so memory follows the largest
+    student, not the partition.  Each Arrow batch becomes plain tuples once.
+    """
+    names = list(_FOLD_INPUT.names)
+    out_cols = list(STORED_KEYS.names)
+
+    def run(batches):
+        pending, current = [], None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            out = []
+            for row in zip(*[pdf[c].tolist() for c in names]):
+                sid = row[_STU]
+                if current is not None and sid != current:
+                    out.extend(replay_student(pending, by_term))
+                    pending = []
+                current = sid
+                pending.append(row)
+            if out:
+                yield pd.DataFrame(out, columns=out_cols)
+        if pending:
+            out = replay_student(pending, by_term)
+            if out:
+                yield pd.DataFrame(out, columns=out_cols)
+    return run
 
 
 def apply_loads(record: DataFrame | None, loads: DataFrame, by_term: bool = False) -> DataFrame:
@@ -168,15 +188,21 @@ def apply_loads(record: DataFrame | None, loads: DataFrame, by_term: bool = Fals
     grade and final average when a load repeats a key).  The new record is
     ``record`` plus the returned rows.
     """
-    keys_in = loads.select(*_KEY_COLUMNS).distinct()
+    keys_in = (loads.select(*_KEY_COLUMNS).distinct()
+               .select(F.lit(False).alias("_stored"), *_KEY_COLUMNS,
+                       F.lit(None).cast("int").alias("entry_number")))
     if record is None:
-        stored = keys_in.groupBy("student_number").applyInPandas(_fold_fresh_fn(by_term), STORED_KEYS)
+        fold_in = keys_in
     else:
         touched = loads.select("student_number").distinct()
-        relevant = record.join(touched, "student_number", "left_semi").select(*_STATE_COLUMNS)
-        stored = (relevant.groupBy("student_number")
-                  .cogroup(keys_in.groupBy("student_number"))
-                  .applyInPandas(_fold_fn(by_term), STORED_KEYS))
+        relevant = record.join(touched, "student_number", "left_semi")
+        fold_in = keys_in.unionByName(relevant.select(
+            F.lit(True).alias("_stored"), "student_number",
+            F.lit(None).cast("timestamp_ntz").alias("landed_at"), F.lit(None).cast("long").alias("request_id"),
+            "term_code", "subject_number", "code", "equivalent_grade", "entry_number"))
+    stored = (fold_in.repartition("student_number")
+              .sortWithinPartitions("student_number")
+              .mapInPandas(_fold_partitions(by_term), STORED_KEYS))
     match = ["request_id", "term_code", "subject_number", "equivalent_grade"]
     src = loads.select(*[F.col(c).alias(f"_l_{c}") for c in _LOAD_COLUMNS])
     cond = ([stored[c] == src[f"_l_{c}"] for c in match]
