@@ -62,16 +62,26 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
     return d.select(*PAYLOAD_KEYS, F.inline_outer(F.array(decoded)))
 
 
+def html_of(decoded: DataFrame) -> DataFrame:
+    """Decoded bodies with a ``list`` string (failed false) or that failed (failed true)."""
+    d = decoded.filter(F.col("status") != "no_list")
+    return d.select(*PAYLOAD_KEYS, "html", (F.col("status") == "failed").alias("failed"))
+
+
+def errors_of(decoded: DataFrame) -> DataFrame:
+    """Decoded bodies that failed, with a description of the failure."""
+    d = decoded.filter(F.col("status") == "failed")
+    return d.select("payload_id", "request_id", "student_number", "term", "error")
+
+
 def payload_html(payloads: DataFrame) -> DataFrame:
     """One row per body with a ``list`` string (failed false) or that failed to decode."""
-    d = decode_payloads(payloads).filter(F.col("status") != "no_list")
-    return d.select(*PAYLOAD_KEYS, "html", (F.col("status") == "failed").alias("failed"))
+    return html_of(decode_payloads(payloads))
 
 
 def payload_error_log(payloads: DataFrame) -> DataFrame:
     """Responses that could not be decoded, one row each, with a description."""
-    d = decode_payloads(payloads).filter(F.col("status") == "failed")
-    return d.select("payload_id", "request_id", "student_number", "term", "error")
+    return errors_of(decode_payloads(payloads))
 
 
 def payload_table_rows(html_rows: DataFrame) -> DataFrame:
@@ -200,11 +210,16 @@ def stage(graded: DataFrame, html_rows: DataFrame, calendar: DataFrame,
     return staged, rejects
 
 
+def graded_of(html: DataFrame) -> DataFrame:
+    """Graded subject rows of decoded pages covering whole loads."""
+    rows = payload_named_rows(payload_data_rows(payload_table_rows(html)))
+    return payload_graded_rows(payload_row_dedupe(rows))
+
+
 def graded_rows(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(graded rows, decoded pages) for a set of payloads covering whole loads."""
     html = payload_html(payloads)
-    rows = payload_named_rows(payload_data_rows(payload_table_rows(html)))
-    return payload_graded_rows(payload_row_dedupe(rows)), html
+    return graded_of(html), html
 
 
 def ingest(payloads: DataFrame, calendar: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -12,6 +12,7 @@ STAGING = "staging"
 REJECTS = "payload_rejects"
 ERRORS = "payload_error_log"
 TYPED = "graded_rows_typed"
+DECODED = "payloads_decoded"
 
 
 def _payloads(spark, data_dir):
@@ -81,12 +82,20 @@ def payload_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_ingest(spark: SparkSession, payloads: DataFrame, calendar: DataFrame,
                store: TableStore, batch_id: int = 0) -> None:
-    """Write staging rows, the rejects quarantine and the error log for whole loads."""
-    graded, html = I.graded_rows(payloads)
+    """Write staging rows, the rejects quarantine and the error log for whole loads.
+
+    Bodies are decoded once and written, and typed rows are written once, so
+    staging, rejects and the error log each read a materialized input instead
+    of re-parsing the pages.
+    """
+    store.write_version(DECODED, I.decode_payloads(payloads), batch_id)
+    decoded = store.read(DECODED, version=batch_id)
+    html = I.html_of(decoded)
+    graded = I.graded_of(html)
     store.write_version(TYPED, I.typed_rows(graded, calendar), batch_id)
     typed = store.read(TYPED, version=batch_id)
     staged, rejects = I.stage(graded, html, calendar, typed=typed)
-    errors = I.payload_error_log(payloads)
+    errors = I.errors_of(decoded)
     store.write_version(STAGING, staged, batch_id)
     store.write_version(REJECTS, rejects, batch_id)
     store.append(ERRORS, errors, batch_id)
