@@ -9,10 +9,12 @@ number, grade, entry) is already stored is skipped, and nothing stored is ever
 changed or deleted.
 
 Whether a load stores a row depends on everything stored before it, so the
-replay is a fold, not a join.  Every step only looks at one student's rows, so
-the fold runs per student in ``mapInPandas``: Spark hash-partitions and sorts
-rows by student, and each task replays its students' loads in order, holding
-one student at a time.  The record
+replay is a fold, not a join.  Every step only looks at one student's rows,
+and different subject codes of a student only meet through a shared storage
+key, so the fold runs per (student, code) in ``mapInPandas`` -- Spark
+hash-partitions and sorts rows by that group and each task replays its
+groups' loads in order, holding one group at a time -- and falls back to whole
+students only where codes did meet.  The record
 is append-only, so an incremental run only needs the stored rows of the
 students in the new loads and returns just the rows it adds.
 """
@@ -145,18 +147,28 @@ def replay_student(rows: list, by_term: bool) -> list:
 _FOLD_INPUT = T.StructType(
     [T.StructField("_stored", T.BooleanType())]
     + [schemas.GRADE_ROWS[c] for c in _KEY_COLUMNS]
-    + [T.StructField("entry_number", T.IntegerType())])
+    + [T.StructField("entry_number", T.IntegerType()), T.StructField("_group", T.StringType())])
+_GROUP = 9
 
 
-def _fold_partitions(by_term: bool):
-    """mapInPandas body: rows arrive clustered and sorted by student; fold one student at a time.
+def subject_group(code) -> "F.Column":
+    """Codes that differ only in case or surrounding spaces fold together."""
+    return F.upper(F.trim(code))
 
-    Only the current student's rows are held, so memory follows the largest
-    student, not the partition.  Each Arrow batch becomes plain tuples once.
+
+def _fold_partitions(by_term: bool, by_code: bool):
+    """mapInPandas body: rows arrive clustered and sorted by group; fold one group at a time.
+
+    A group is a student, or a student's subject code when ``by_code``.  Only
+    the current group's rows are held, so memory follows the largest group,
+    not the partition.  Each Arrow batch becomes plain tuples once.
     """
     names = list(_FOLD_INPUT.names)
     out_cols = list(STORED_KEYS.names)
 
+    def group_of(row):
+        return (row[_STU], _none(row[_GROUP])) if by_code else row[_STU]
+
     def run(batches):
         pending, current = [], None
         for pdf in batches:
@@ -164,7 +176,7 @@ def _fold_partitions(by_term: bool):
                 continue
             out = []
             for row in zip(*[pdf[c].tolist() for c in names]):
-                sid = row[_STU]
+                sid = group_of(row)
                 if current is not None and sid != current:
                     out.extend(replay_student(pending, by_term))
                     pending = []
@@ -179,6 +191,39 @@ def _fold_partitions(by_term: bool):
     return run
 
 
+def _fold_by(fold_in: DataFrame, by_term: bool, by_code: bool) -> DataFrame:
+    group = ["student_number", "_group"] if by_code else ["student_number"]
+    return (fold_in.withColumn("_group", subject_group(F.col("code")))
+            .select(*_FOLD_INPUT.names)
+            .repartition(*group)
+            .sortWithinPartitions(*group)
+            .mapInPandas(_fold_partitions(by_term, by_code), STORED_KEYS))
+
+
+def _fold(fold_in: DataFrame, record: DataFrame | None, by_term: bool) -> DataFrame:
+    """Stored keys the incoming loads add, folding per (student, code) where that is exact.
+
+    Versions of different codes interact only when two of them would store the
+    same (student, term, subject, grade, entry) key.  The loads are first
+    folded per (student, subject group) -- codes equal up to case and spaces
+    share a group -- which splits a heavily refreshed student into one group
+    per subject.  If no added key then appears under two codes or
+    repeats a stored key, no cross-code block can have happened and the
+    result is exact; students where one did are folded again as a whole.
+    """
+    by_code = _fold_by(fold_in, by_term, by_code=True).checkpoint()
+    key = ["student_number", "term_code", "subject_number", "equivalent_grade", "entry_number"]
+    clash = (by_code.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+             .filter(F.col("n") > 1).select("student_number"))
+    if record is not None:
+        clash = clash.unionByName(by_code.select(*key).join(record.select(*key), key, "left_semi")
+                                  .select("student_number"))
+    clash = clash.distinct()
+    exact = by_code.join(clash, "student_number", "left_anti")
+    redo = _fold_by(fold_in.join(clash, "student_number", "left_semi"), by_term, by_code=False)
+    return exact.unionByName(redo)
+
+
 def apply_loads(record: DataFrame | None, loads: DataFrame, by_term: bool = False) -> DataFrame:
     """Rows that ``loads`` (output of ``load_rows``) add to ``record`` (VERSION_SCHEMA).
 
@@ -200,9 +245,7 @@ def apply_loads(record: DataFrame | None, loads: DataFrame, by_term: bool = Fals
             F.lit(True).alias("_stored"), "student_number",
             F.lit(None).cast("timestamp_ntz").alias("landed_at"), F.lit(None).cast("long").alias("request_id"),
             "term_code", "subject_number", "code", "equivalent_grade", "entry_number"))
-    stored = (fold_in.repartition("student_number")
-              .sortWithinPartitions("student_number")
-              .mapInPandas(_fold_partitions(by_term), STORED_KEYS))
+    stored = _fold(fold_in, record, by_term)
     match = ["request_id", "term_code", "subject_number", "equivalent_grade"]
     src = loads.select(*[F.col(c).alias(f"_l_{c}") for c in _LOAD_COLUMNS])
     cond = ([stored[c] == src[f"_l_{c}"] for c in match]
