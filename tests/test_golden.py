@@ -163,3 +163,23 @@ def test_merges(spark):
         [(1, 1, "b"), (2, 1, "b"), (3, None, "b"), (4, 1, "a"), (5, 1, "b")]
     assert rows(merge.upsert_if_changed(target, source, ["key"], ["g", "v"], ["g"])) == \
         [(1, 2, "b"), (2, 1, "a"), (3, None, "a"), (4, 1, "a"), (5, 1, "b")]
+
+
+def test_renumbered_subjects_match_literal_replay(spark):
+    """Swapped subject numbers make codes share storage keys; the split fold must stay exact."""
+    import brute_replay as B
+
+    loads = [
+        [(20231, 1, "MATH1", 3, 1.5, 1.5), (20231, 2, "ENG1", 3, 1.5, 1.5), (20231, 3, "pe1 ", 2, 2.0, 2.0)],
+        [(20231, 1, "ENG1", 3, 1.5, 1.5), (20231, 2, "MATH1", 3, 1.5, 1.5), (20231, 3, "PE1", 2, 2.0, 2.0)],
+        [(20231, 1, "ENG1", 3, 1.5, 1.5), (20231, 2, "MATH1", 3, 2.0, 2.0), (20231, 3, None, 2, 2.0, 2.0)],
+        [(20231, 1, "MATH1", 3, 2.0, 2.0), (20231, 2, "ENG1", 3, 1.5, 1.5), (20231, 3, "PE1", 2, 2.5, 2.5)],
+    ]
+    df = grade_rows(spark, loads)
+    rows = [r.asDict() for r in df.collect()]
+    key = lambda r: (r["term_code"], r["subject_number"], r["code"], r["equivalent_grade"], r["entry_number"],
+                     r["is_correction"])
+    for by_term in (False, True):
+        got = sorted(key(r.asDict()) for r in V.bronze_versions(df, by_term).collect())
+        exp = sorted(key(r) for r in B.bronze(rows, by_term))
+        assert got == exp

@@ -191,44 +191,96 @@ def _fold_partitions(by_term: bool, by_code: bool):
     return run
 
 
+_NULL_GROUP = "\u0000"  # group label of rows without a code
+
+
 def _fold_by(fold_in: DataFrame, by_term: bool, by_code: bool) -> DataFrame:
     group = ["student_number", "_group"] if by_code else ["student_number"]
-    return (fold_in.withColumn("_group", subject_group(F.col("code")))
-            .select(*_FOLD_INPUT.names)
+    return (fold_in.select(*_FOLD_INPUT.names)
             .repartition(*group)
             .sortWithinPartitions(*group)
             .mapInPandas(_fold_partitions(by_term, by_code), STORED_KEYS))
 
 
+_KEY = ["student_number", "term_code", "subject_number", "equivalent_grade", "entry_number"]
+
+
+def _clashes(added: DataFrame) -> DataFrame:
+    """(student_number, groups): subject groups that stored the same key in separate folds."""
+    g = F.coalesce(subject_group(F.col("code")), F.lit(_NULL_GROUP))
+    return (added.groupBy(*_KEY).agg(F.collect_set(g).alias("groups"))
+            .filter(F.size("groups") > 1).select("student_number", "groups"))
+
+
+_COMPONENTS = T.StructType([T.StructField("student_number", T.LongType()),
+                            T.StructField("_group", T.StringType()),
+                            T.StructField("_component", T.StringType())])
+
+
+def _components(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Union-find over one student's clashing groups; each maps to its smallest member."""
+    parent: dict = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for groups in pdf["groups"]:
+        groups = sorted(groups)
+        for other in groups[1:]:
+            a, b = find(groups[0]), find(other)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    sid = int(pdf["student_number"].iloc[0])
+    return pd.DataFrame([(sid, g, find(g)) for g in list(parent)], columns=list(_COMPONENTS.names))
+
+
 def _fold(fold_in: DataFrame, record: DataFrame | None, by_term: bool) -> DataFrame:
-    """Stored keys the incoming loads add, folding per (student, code) where that is exact.
+    """Stored keys the incoming loads add, folding per subject group where that is exact.
 
     Versions of different codes interact only when two of them would store the
     same (student, term, subject, grade, entry) key.  The loads are first
     folded per (student, subject group) -- codes equal up to case and spaces
     share a group -- which splits a heavily refreshed student into one group
-    per subject.  If no added key then appears under two codes or
-    repeats a stored key, no cross-code block can have happened and the
-    result is exact; students where one did are folded again as a whole.
+    per subject.  If no added key then appears in two groups (or repeats a
+    key stored before), no cross-group block can have happened and the result
+    is exact.  Groups that did meet are merged into connected components and
+    folded again; students still clashing after that are folded whole.
     """
-    by_code = _fold_by(fold_in, by_term, by_code=True).checkpoint()
-    key = ["student_number", "term_code", "subject_number", "equivalent_grade", "entry_number"]
-    clash = (by_code.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-             .filter(F.col("n") > 1).select("student_number"))
+    fold_in = fold_in.withColumn("_group", F.coalesce(subject_group(F.col("code")), F.lit(_NULL_GROUP)))
+    first = _fold_by(fold_in, by_term, by_code=True).checkpoint()
+    whole = None
     if record is not None:
-        clash = clash.unionByName(by_code.select(*key).join(record.select(*key), key, "left_semi")
-                                  .select("student_number"))
-    clash = clash.distinct()
-    exact = by_code.join(clash, "student_number", "left_anti")
-    redo = _fold_by(fold_in.join(clash, "student_number", "left_semi"), by_term, by_code=False)
-    return exact.unionByName(redo)
+        whole = (first.select(*_KEY).join(record.select(*_KEY), _KEY, "left_semi")
+                 .select("student_number").distinct())
+    clashes = _clashes(first)
+    mapping = clashes.groupBy("student_number").applyInPandas(_components, _COMPONENTS)
+    if whole is not None:
+        mapping = mapping.join(whole, "student_number", "left_anti")
+    redo_students = mapping.select("student_number").distinct()
+    exact = first.join(clashes.select("student_number").distinct(), "student_number", "left_anti")
+    if whole is not None:
+        exact = exact.join(whole, "student_number", "left_anti")
+    merged_in = (fold_in.join(redo_students, "student_number", "left_semi")
+                 .join(mapping, ["student_number", "_group"], "left")
+                 .withColumn("_group", F.coalesce(F.col("_component"), F.col("_group"))))
+    second = _fold_by(merged_in, by_term, by_code=True).checkpoint()
+    still = (second.groupBy(*_KEY).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+             .select("student_number").distinct())
+    if whole is not None:
+        still = still.unionByName(whole).distinct()
+    settled = second.join(still, "student_number", "left_anti")
+    redo = _fold_by(fold_in.join(still, "student_number", "left_semi"), by_term, by_code=False)
+    return exact.unionByName(settled).unionByName(redo)
 
 
 def apply_loads(record: DataFrame | None, loads: DataFrame, by_term: bool = False) -> DataFrame:
     """Rows that ``loads`` (output of ``load_rows``) add to ``record`` (VERSION_SCHEMA).
 
-    Only the deciding columns go through the per-student fold, and only stored
-    rows of students present in ``loads`` are shuffled to it.  Each stored key
+    Only the deciding columns go through the fold, and only stored rows of
+    students present in ``loads`` are shuffled to it.  Each stored key
     then takes its other columns from a load row with that key (the first by
     grade and final average when a load repeats a key).  The new record is
     ``record`` plus the returned rows.
