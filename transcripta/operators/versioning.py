@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 from transcripta import schemas
 from transcripta.functions.tasks import ship_package
 from transcripta.operators import loads as L
+from transcripta.session import checkpoint_root
 
 ship_package()
 
@@ -249,6 +250,7 @@ def _fold(fold_in: DataFrame, record: DataFrame | None, by_term: bool) -> DataFr
     is exact.  Groups that did meet are merged into connected components and
     folded again; students still clashing after that are folded whole.
     """
+    checkpoint_root(fold_in.sparkSession)  # the checkpoints below go to the shared folder
     fold_in = fold_in.withColumn("_group", F.coalesce(subject_group(F.col("code")), F.lit(_NULL_GROUP)))
     first = _fold_by(fold_in, by_term, by_code=True).checkpoint()
     whole = None

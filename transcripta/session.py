@@ -45,4 +45,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)  # so DataFrame.checkpoint() uses the same folder
     return root.rstrip("/")
