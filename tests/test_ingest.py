@@ -54,3 +54,27 @@ def test_every_graded_row_is_staged_or_rejected(spark, data_dir):
     graded, _ = I.graded_rows(p)
     staged, rejects, _ = I.ingest(p, read_table(spark, data_dir, "term_calendar"))
     assert graded.count() == staged.count() + rejects.count()
+
+
+def test_load_quality_counts(spark, data_dir, expected):
+    rel = duckdb.sql(f"select * from '{data_dir}/grade_payloads.parquet'")
+    pays = [dict(zip(rel.columns, r)) for r in rel.fetchall()]
+    rel = duckdb.sql(f"select term from '{data_dir}/term_calendar.parquet'")
+    terms = {r[0] for r in rel.fetchall()}
+    exp = {}
+    for p in pays:
+        status, _ = brute_ingest.decode(p["payload"])
+        e = exp.setdefault(p["request_id"], [p["student_number"], 0, 0, 0, 0, 0, 0])
+        e[1] += 1
+        e[2] += status == "failed"
+        e[3] += status == "no_list"
+        e[4] += p["term"] not in terms
+    for r in expected[2]:
+        exp[r[0]][5] += 1
+    for r in expected[3]:
+        exp[r[0]][6] += 1
+    got = I.payload_load_quality(read_table(spark, data_dir, "grade_payloads"),
+                                 read_table(spark, data_dir, "term_calendar")).collect()
+    _same([(r.request_id, r.student_number, r.payloads, r.failed, r.without_list, r.unknown_terms,
+            r.staged_rows, r.rejected_rows) for r in got],
+          [(k, *v) for k, v in exp.items()])
