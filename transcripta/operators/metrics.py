@@ -15,30 +15,32 @@ from transcripta.functions import grades as G
 from transcripta.operators import loads as L
 
 
-def _per_load_term(rows: DataFrame) -> DataFrame:
+ATTRIBUTES = ("program", "year_level", "semester", "school_year", "remarks")
+_SOURCE = {"year_level": "academic_level"}
+
+
+def _per_load_term(rows: DataFrame, attrs, final: bool) -> DataFrame:
+    sums = [G.weighted_sum(F.col("equivalent_grade"), F.col("units")).alias("s_eq"),
+            G.units_sum(F.col("units")).alias("u")]
+    if final:
+        sums.append(G.weighted_sum(F.col("final_average"), F.col("units")).alias("s_fin"))
     return (rows.groupBy("student_number", "term_code", "landed_at", "request_id")
-            .agg(G.weighted_sum(F.col("equivalent_grade"), F.col("units")).alias("s_eq"),
-                 G.weighted_sum(F.col("final_average"), F.col("units")).alias("s_fin"),
-                 G.units_sum(F.col("units")).alias("u"),
-                 F.max("program").alias("program"),
-                 F.max("academic_level").alias("year_level"),
-                 F.max("semester").alias("semester"),
-                 F.max("school_year").alias("school_year"),
-                 F.max("remarks").alias("remarks")))
+            .agg(*sums, *[F.max(_SOURCE.get(a, a)).alias(a) for a in attrs]))
 
 
-def latest_term_figures(rows: DataFrame, with_levels: bool = True) -> DataFrame:
-    """Per (student, term): sums and attribute maxima over the latest load's rows.
+def latest_term_figures(rows: DataFrame, with_levels: bool = True, attrs=ATTRIBUTES,
+                        final: bool = False) -> DataFrame:
+    """Per (student, term): exact sums and attribute maxima over the latest load's rows.
 
-    Columns: student_number, term_code, s_eq, s_fin, u (exact sums), program,
-    year_level, semester, school_year, remarks.
+    Columns: student_number, term_code, s_eq, u (and s_fin with ``final``)
+    plus the requested ``attrs``; only the columns asked for are scanned.
     """
-    if with_levels:
-        rows = L.standard_year_levels(rows)
-    else:
-        rows = rows.withColumn("academic_level", F.lit(None).cast("int"))
-    per_load = _per_load_term(rows)
-    cols = ["s_eq", "s_fin", "u", "program", "year_level", "semester", "school_year", "remarks"]
+    attrs = list(attrs)
+    if "year_level" in attrs:
+        rows = L.standard_year_levels(rows) if with_levels else rows.withColumn(
+            "academic_level", F.lit(None).cast("int"))
+    per_load = _per_load_term(rows, attrs, final)
+    cols = ["s_eq", "u"] + (["s_fin"] if final else []) + attrs
     latest = (per_load.groupBy("student_number", "term_code")
               .agg(F.max_by(F.struct(*cols), L.load_key()).alias("t")))
     return latest.select("student_number", "term_code", *[F.col(f"t.{c}").alias(c) for c in cols])
@@ -53,13 +55,13 @@ def with_average(df: DataFrame, weighted: str, units: str, prefix: str = "") ->
 
 def term_weighted_average(rows: DataFrame) -> DataFrame:
     """Unit-weighted mean of equivalent grades per student and term, half up to 3 places."""
-    f = with_average(latest_term_figures(rows, with_levels=False), "s_eq", "u")
+    f = with_average(latest_term_figures(rows, attrs=()), "s_eq", "u")
     return f.select("student_number", "term_code", "general_weighted_average",
                     F.col("u").alias("total_units"))
 
 
 def term_honors(rows: DataFrame, bands=G.HONORS_BANDS) -> DataFrame:
-    f = with_average(latest_term_figures(rows, with_levels=False), "s_eq", "u")
+    f = with_average(latest_term_figures(rows, attrs=()), "s_eq", "u")
     return f.select("student_number", "term_code", "general_weighted_average",
                     G.honors_label(F.col("gwa_t"), bands).alias("academic_honors"))
 
@@ -75,7 +77,7 @@ def honor_roll(rows: DataFrame) -> DataFrame:
 
 def variant_gwa_comparison(rows: DataFrame) -> DataFrame:
     """Average of equivalent grades against average of raw final averages, per term."""
-    f = latest_term_figures(rows, with_levels=False)
+    f = latest_term_figures(rows, attrs=(), final=True)
     f = with_average(f, "s_eq", "u", "eq_")
     f = with_average(f, "s_fin", "u", "fin_")
     eq_h = G.honors_label(F.col("eq_gwa_t"))
@@ -93,7 +95,7 @@ def variant_gwa_comparison(rows: DataFrame) -> DataFrame:
 
 def honors_gap_terms(rows: DataFrame) -> DataFrame:
     """Terms averaging 1.251-1.259: no honors, though a worse 1.260 would earn some."""
-    f = with_average(latest_term_figures(rows, with_levels=False), "s_eq", "u")
+    f = with_average(latest_term_figures(rows, attrs=()), "s_eq", "u")
     return (f.filter(F.col("gwa_t").between(1251, 1259))
             .select("student_number", "term_code", "general_weighted_average",
                     G.honors_label(F.col("gwa_t")).alias("academic_honors"),
@@ -102,7 +104,7 @@ def honors_gap_terms(rows: DataFrame) -> DataFrame:
 
 def honors_by_program_term(rows: DataFrame) -> DataFrame:
     """Students per program, term and honors label across the population."""
-    f = with_average(latest_term_figures(rows, with_levels=False), "s_eq", "u")
+    f = with_average(latest_term_figures(rows, attrs=("program",)), "s_eq", "u")
     f = f.withColumn("academic_honors", G.honors_label(F.col("gwa_t")))
     return (f.groupBy("program", "term_code", "academic_honors")
             .agg(F.count(F.lit(1)).alias("students")))
@@ -123,7 +125,7 @@ def cohort_term_summary(rows: DataFrame) -> DataFrame:
 
 def student_transcript(rows: DataFrame) -> DataFrame:
     """One nested row per student: every term's average, units and honors in term order."""
-    f = with_average(latest_term_figures(rows, with_levels=False), "s_eq", "u")
+    f = with_average(latest_term_figures(rows, attrs=()), "s_eq", "u")
     elem = F.struct(F.col("term_code"), F.col("general_weighted_average"),
                     F.col("u").alias("total_units"),
                     G.honors_label(F.col("gwa_t")).alias("academic_honors"))
