@@ -49,8 +49,6 @@ _LOAD_COLUMNS = [c for c in schemas.RECORD_COLUMNS if c != "entry_number"] + ["r
 # back afterwards, which keeps the Arrow batches narrow and NaN grades intact.
 _KEY_COLUMNS = ["student_number", "landed_at", "request_id", "term_code", "subject_number", "code",
                 "equivalent_grade"]
-_STATE_COLUMNS = ["student_number", "term_code", "subject_number", "code", "equivalent_grade",
-                  "entry_number"]
 STORED_KEYS = T.StructType(
     [schemas.GRADE_ROWS[c] for c in ["student_number", "request_id", "term_code", "subject_number",
                                       "code", "equivalent_grade"]]
