@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transcripta.llm.chats import chat_checksums, format_chats
 from transcripta.llm.languages import fit_languages, identify_languages
+from transcripta.llm.licences import scan_licences
 from transcripta.llm.mixing import mix_sources
 from transcripta.llm.near_copies import near_copies
+from transcripta.llm.near_vectors import near_vectors
 from transcripta.llm.packing import pack_documents
+from transcripta.llm.quality import score_quality
 from transcripta.llm.repeated_passages import remove_repeated_passages
 
 
@@ -44,3 +48,27 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_languages(docs.where("not held_out"))
     return identify_languages(docs.select("doc_id", "held_out", "text"), model).select(
         "doc_id", "held_out", "lang_pred", "score")
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence names and notices in each document."""
+    return scan_licences(read(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_words", F.col("n_names").alias("n_base"), "first_word", "last_word",
+        F.array_join("name_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations logged as whole turns, and read them back."""
+    events = turns.select("conv_id", F.col("turn").alias("seq"), F.lit("message").alias("kind"),
+                          F.lit(None).cast("string").alias("message"), "role", "text")
+    return chat_checksums(format_chats(events))
+
+
+def vector_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's near duplicates, by number and component."""
+    return near_vectors(read(spark, folder, "embeddings"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of good quality, learned from the labelled ones and from each other."""
+    return score_quality(read(spark, folder, "documents"), read(spark, folder, "labels"))
