@@ -159,7 +159,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, rounds: int = 2, sure: flo
         F.max("quality").cast("int").alias("label"))
     rows = scratch.keep(
         docs.select(F.col("doc_id").cast("bigint"), "text", F.col("source").cast("string"), F.col("lang").cast("string"))
-        .mapInArrow(_features, _FEATURES).join(known, "doc_id", "left")
+        .mapInArrow(_features, _FEATURES).join(known.hint("merge"), "doc_id", "left")  # labels grow with the corpus
         .withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(5))))
     kinds = {r["label"]: r["n"] for r in rows.where("label is not null").groupBy("label").agg(F.count("*").alias("n")).collect()}
     if len(kinds) < 2:
