@@ -14,6 +14,7 @@ from transcripta.llm.near_vectors import near_vectors
 from transcripta.llm.packing import pack_documents
 from transcripta.llm.quality import score_quality
 from transcripta.llm.repeated_passages import remove_repeated_passages
+from transcripta.llm.search import search
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -72,3 +73,9 @@ def vector_components(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of good quality, learned from the labelled ones and from each other."""
     return score_quality(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents most like each hundredth one, by BM25 with its whole text as the query."""
+    docs = read(spark, folder, "documents")
+    return search(docs, docs.where("doc_id % 100 = 0").select(F.col("doc_id").alias("query_id"), "text"))
