@@ -31,6 +31,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 def _build(group: pa.Table, cosine: float, recall: float) -> pa.Table:
     """One shard's graph with the breadth at which it finds ``recall`` of the links of audited vectors."""
+    group = group.sort_by("id")  # the same graph again if a task is repeated
     dims, shard = group["dims"][0].as_py(), group["shard"][0].as_py()
     unit = _unit(_matrix(group["embedding"], dims))
     graph = SmallWorld(unit)

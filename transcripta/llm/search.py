@@ -40,15 +40,23 @@ def _read(terms: bytes) -> tuple[np.ndarray, np.ndarray]:
 class ShardIndex:
     """Postings by word, in blocks of documents, each with the largest weight in it."""
 
-    def __init__(self, ids: np.ndarray, lengths: np.ndarray, terms: list[bytes], mean_length: float, k1: float, b: float):
+    @staticmethod
+    def pack(ids: np.ndarray, lengths: np.ndarray, terms: list[bytes]) -> bytes:
+        """The postings of a shard in few bytes: sorted by word, with counts in place of weights."""
         order = np.lexsort((ids, lengths))  # texts of like length have like weights
-        self.ids, lengths = ids[order], lengths[order]
         rows = [_read(terms[i]) for i in order.tolist()]
-        docs = np.repeat(np.arange(len(rows)), [len(w) for w, _ in rows])
-        words, counts = np.concatenate([w for w, _ in rows]), np.concatenate([n for _, n in rows]).astype(float)
-        weight = counts * (k1 + 1) / (counts + k1 * (1 - b + b * lengths[docs] / mean_length))
-        order = np.argsort(words, kind="stable")
-        words, self.docs, self.weights = words[order], docs[order].astype(np.int32), weight[order]
+        docs = np.repeat(np.arange(len(rows), dtype=np.int32), [len(w) for w, _ in rows])
+        words, counts = np.concatenate([w for w, _ in rows]), np.concatenate([n for _, n in rows])
+        by_word = np.argsort(words, kind="stable")
+        words, each = np.unique(words, return_counts=True)
+        packed = pickle.dumps((ids[order], lengths[order], words, each, docs[by_word], counts[by_word]))
+        return len(packed).to_bytes(8, "little") + pa.compress(packed, "zstd", asbytes=True)
+
+    def __init__(self, packed: bytes, mean_length: float, k1: float, b: float):
+        self.ids, lengths, words, each, self.docs, counts = pickle.loads(
+            pa.decompress(memoryview(packed)[8:], int.from_bytes(packed[:8], "little"), "zstd"))
+        words, counts = np.repeat(words, each), counts.astype(float)
+        self.weights = counts * (k1 + 1) / (counts + k1 * (1 - b + b * lengths[self.docs] / mean_length))
         block = self.docs // BLOCK
         new = np.ones(len(words), bool)
         new[1:] = (words[1:] != words[:-1]) | (block[1:] != block[:-1])
@@ -92,16 +100,15 @@ class ShardIndex:
             step *= 4
 
 
-def _index(group: pa.Table, mean_length: float, k1: float, b: float) -> pa.Table:
-    index = ShardIndex(group["doc_id"].to_numpy(), group["length"].to_numpy(), group["terms"].to_pylist(), mean_length, k1, b)
-    return pa.table({"shard": group["shard"][:1], "index": pa.array([pickle.dumps(vars(index))], pa.binary())})
+def _index(group: pa.Table) -> pa.Table:
+    packed = ShardIndex.pack(group["doc_id"].to_numpy(), group["length"].to_numpy(), group["terms"].to_pylist())
+    return pa.table({"shard": group["shard"][:1], "index": pa.array([packed], pa.binary())})
 
 
-def _search(indexes: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+def _search(indexes: pa.Table, queries: pa.Table, k: int, mean_length: float, k1: float, b: float) -> pa.Table:
     out: dict[str, list] = {"query_id": [], "doc_id": [], "score": []}
     if indexes.num_rows and queries.num_rows:
-        index = ShardIndex.__new__(ShardIndex)
-        vars(index).update(pickle.loads(indexes["index"][0].as_py()))
+        index = ShardIndex(indexes["index"][0].as_py(), mean_length, k1, b)
         for query, terms, idf in zip(*(queries[c].to_pylist() for c in ("query_id", "terms", "idf"))):
             words, counts = _read(terms)
             ids, scores = index.top(words, counts * np.frombuffer(idf, np.float64), k)
@@ -143,12 +150,13 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2, b:
 
     indexes = scratch.keep(
         indexed.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
-        .groupBy("shard").applyInArrow(lambda group: _index(group, mean, k1, b), "shard bigint, index binary"))
+        .groupBy("shard").applyInArrow(_index, "shard bigint, index binary"))
     found = (
         indexes.withColumn("block", every(blocks)).groupBy("shard", "block")
         .cogroup(weighted.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks))).withColumn("shard", every(shards))
                  .groupBy("shard", "block"))
-        .applyInArrow(lambda index, block: _search(index, block, k), "query_id bigint, doc_id bigint, score double"))
+        .applyInArrow(lambda index, block: _search(index, block, k, mean, k1, b),
+                      "query_id bigint, doc_id bigint, score double"))
     place = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return found.withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= k).select(
         "query_id", "rank", "doc_id", "score")

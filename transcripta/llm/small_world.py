@@ -34,6 +34,25 @@ class SmallWorld:
                 self._link(batch, found, layer)
                 near = found[:, :1]
             done += len(batch)
+        self._connect(breadth)
+
+    def _connect(self, breadth: int) -> None:
+        """Add links until every point can be reached from the entry."""
+        while True:
+            reached = np.zeros(len(self.vectors) + 1, bool)
+            reached[[self.entry, NONE]] = True
+            edge = np.array([self.entry])
+            while len(edge):
+                near = np.unique(self.layers[0][edge])
+                edge = near[~reached[near]]
+                reached[edge] = True
+            lost = np.flatnonzero(~reached)[:512]
+            if not len(lost):
+                return
+            near = self._beam(self.vectors[lost], np.full((len(lost), 1), self.entry), 0, breadth)[0][:, 0]
+            more = np.full((len(self.vectors), 1), NONE, np.int32)
+            more[near, 0] = lost
+            self.layers[0] = np.concatenate([self.layers[0], more], 1)
 
     @classmethod
     def restore(cls, state: dict) -> SmallWorld:
