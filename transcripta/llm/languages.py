@@ -60,7 +60,7 @@ def _slots(grams: np.ndarray) -> Iterator[np.ndarray]:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(lang, gram, n) over the rows of a task."""
-    for batch in slices(batches, 1, 8 << 20):
+    for batch in slices(batches, 1, 1 << 20):
         grams, first = _grams(batch.column(1))
         langs = batch.column(0).dictionary_encode()
         code = np.repeat(langs.indices.to_numpy(), np.diff(first))
@@ -122,7 +122,7 @@ def identify_languages(docs: DataFrame, model: LanguageFilters) -> DataFrame:
     names, slots, false_hits = model.languages, docs.sparkSession.sparkContext.broadcast(model.slots), model.false_hits
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, at, 4 << 20):
+        for batch in slices(batches, at, 1 << 20):
             grams, first = _grams(batch.column(at))
             found = np.full(len(grams), ~np.uint64(0))
             for slot in _slots(grams):

@@ -100,7 +100,7 @@ def _cut(batches: Iterator[pa.RecordBatch], definition: str, capacity: int, end_
     tokenize = WordTokenizer(definition)
     seen = np.zeros(capacity + 1, np.int64)
     part = TaskContext.get().partitionId()
-    for batch in slices(batches, 1, 4 << 20):
+    for batch in slices(batches, 1, 2 << 20):
         ids, counts = tokenize(*text_bytes(batch.column(1)))
         rows = np.repeat(np.arange(len(counts)), counts)
         whole = np.full(len(ids) + len(counts), end_id, np.uint32)
