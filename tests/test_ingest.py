@@ -78,3 +78,18 @@ def test_load_quality_counts(spark, data_dir, expected):
     _same([(r.request_id, r.student_number, r.payloads, r.failed, r.without_list, r.unknown_terms,
             r.staged_rows, r.rejected_rows) for r in got],
           [(k, *v) for k, v in exp.items()])
+
+
+def test_bodies_are_whole_json_with_a_string_list(spark):
+    # Response bodies made up for the test.
+    cases = {
+        '{"list":"x"}\n': "ok", '{"list":"x"}': "ok", "[1]": "no_list", "{'list':'x'}": "failed", '{"list":"x"}}': "failed",
+        '{"list":"x"} {"a":1}': "failed", '{"list":5}': "no_list", '{"list":{"a":1}}': "no_list", '{"list":null}': "no_list",
+        '{"list":"x"': "failed", "": "failed", "<html>": "failed",
+    }
+    from transcripta.operators.ingest import decode_payloads
+
+    rows = spark.createDataFrame([(i, i, 1, "t", body) for i, body in enumerate(cases)],
+                                 "payload_id long, request_id long, student_number long, term string, payload string")
+    got = decode_payloads(rows.selectExpr("*", "TIMESTAMP_NTZ '2025-01-01' AS landed_at")).collect()
+    assert {r.payload_id: r.status for r in got} == dict(enumerate(cases.values()))

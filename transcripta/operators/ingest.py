@@ -18,7 +18,10 @@ from transcripta.functions.partitioning import spread_by
 
 DATA_ROW_WIDTH = 8
 
-_JSON_SCHEMA = "struct<list:string,_corrupt_record:string>"
+# The body stands inside an object whose last field shows that the whole of it was read.
+_JSON_SCHEMA = "struct<body:variant,end:boolean,_corrupt_record:string>"
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE",
+                 "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _TR = r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"
 _TH = r"(?is)<th\b[^>]*>(.*?)</th\s*>"
 _TD = r"(?is)<td\b[^>]*>(.*?)</td\s*>"
@@ -45,15 +48,16 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
     """Classify each body: ``status`` is 'failed' (NULL or not valid JSON),
     'no_list' (valid JSON without a string ``list``) or 'ok' with ``html`` set.
     """
-    j = F.from_json(F.col("payload"), _JSON_SCHEMA,
-                    {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"})
+    j = F.from_json(F.concat(F.lit('{"body":'), "payload", F.lit(',"end":true}')), _JSON_SCHEMA, _JSON_OPTIONS)
     d = spread_by(payloads, "request_id").select(*PAYLOAD_KEYS, "payload", j.alias("_j"))
-    body_ends_object = F.rtrim(F.col("payload")).endswith("}")
-    valid = (F.col("payload").isNotNull() & F.col("_j._corrupt_record").isNull() & body_ends_object)
+    valid = (F.col("payload").isNotNull() & F.col("_j._corrupt_record").isNull()
+             & F.coalesce(F.col("_j.end"), F.lit(False)))
+    field = F.try_variant_get("_j.body", "$.list", "variant")
+    html = F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get("_j.body", "$.list", "string"))
     status = (F.when(~valid, "failed")
-              .when(F.col("_j.list").isNull(), "no_list")
+              .when(html.isNull(), "no_list")
               .otherwise("ok"))
-    decoded = F.struct(status.alias("status"), F.when(valid, F.col("_j.list")).alias("html"),
+    decoded = F.struct(status.alias("status"), F.when(valid, html).alias("html"),
                        F.when(F.col("payload").isNull(), "payload is NULL")
                        .when(~valid, "payload is not valid JSON").alias("error"))
     # Emitted through a generator: filters on the decoded fields then stay

@@ -298,11 +298,11 @@ def apply_loads(record: DataFrame | None, loads: DataFrame, by_term: bool = Fals
             F.lit(None).cast("timestamp_ntz").alias("landed_at"), F.lit(None).cast("long").alias("request_id"),
             "term_code", "subject_number", "code", "equivalent_grade", "entry_number"))
     stored = _fold(fold_in, record, by_term)
-    match = ["request_id", "term_code", "subject_number", "equivalent_grade"]
+    match = ["student_number", "request_id", "term_code", "subject_number", "equivalent_grade"]
     src = loads.select(*[F.col(c).alias(f"_l_{c}") for c in _LOAD_COLUMNS])
     cond = ([stored[c] == src[f"_l_{c}"] for c in match]
             + [stored["code"].eqNullSafe(src["_l_code"])])
-    rest = [c for c in _LOAD_COLUMNS if c not in match + ["code", "student_number"]]
+    rest = [c for c in _LOAD_COLUMNS if c not in match + ["code"]]
     detail = F.struct(*[F.col(f"_l_{c}").alias(c) for c in rest])
     fa = F.col("_l_final_average")
     pick = F.struct(F.coalesce(F.isnan(fa), F.lit(True)).alias("nan_last"), fa.alias("fa"),
