@@ -1,13 +1,14 @@
 """The Spark ingest equals a plain-Python ingest built on json and html.parser."""
 
 from collections import Counter
+from datetime import datetime
 
 import duckdb
 import pytest
 
 import brute_ingest
 import compare
-from transcripta.operators import ingest as I
+from transcripta.operators import delta, ingest as I
 from transcripta.sources import read_table
 
 
@@ -93,3 +94,50 @@ def test_bodies_are_whole_json_with_a_string_list(spark):
                                  "payload_id long, request_id long, student_number long, term string, payload string")
     got = decode_payloads(rows.selectExpr("*", "TIMESTAMP_NTZ '2025-01-01' AS landed_at")).collect()
     assert {r.payload_id: r.status for r in got} == dict(enumerate(cases.values()))
+
+
+def _pages(spark, pages):
+    rows = spark.createDataFrame([(i, i, 1, "t", html, False) for i, html in enumerate(pages)],
+                                 "payload_id long, request_id long, student_number long, term string, html string, "
+                                 "failed boolean")
+    return rows.selectExpr("*", "TIMESTAMP_NTZ '2025-01-01' AS landed_at")
+
+
+def test_character_references(spark):
+    # Cells made up for the test.
+    cells = {
+        "Espa&ntilde;ol &#241; caf&#xe9;": "Espa\u00f1ol \u00f1 caf\u00e9", "&amp;lt;": "&lt;", "&lt;b&gt;x&#60;/b&#x3E;": "<b>x</b>",
+        "&nbsp;A&#160;": "A", "Writing <b>I</b>": "WritingI", "&apos;&quot;&#38;": "'\"&", "R&D; a & b": "R&D; a & b",
+        "&#99999999;": "\ufffd", "": "",
+    }
+    html = "<table><tr><th>&Eacute;t&eacute;&nbsp;</th></tr><tr>" + "".join(f"<td>{c}</td>" for c in cells) + "</tr></table>"
+    rows = I.payload_table_rows(_pages(spark, [html])).collect()
+    assert [r.cells for r in sorted(rows, key=lambda r: r.row_index)] == [[], list(cells.values())]
+    assert rows[0].headers == ["\u00c9t\u00e9"]
+
+
+def test_program_is_the_whole_text_of_the_first_box(spark):
+    # Pages made up for the test.
+    pages = {
+        '<div class="form-control">BSCS - <div>Bachelor of</div> Science</div><div>x</div>': "Bachelor of Science",
+        '<input class="form-control"><p class="form-control">Bachelor of Arts</p>': "Bachelor",
+        '<p class="big form-control">Dipl&ocirc;me</p>': "BachelorDipl\u00f4me",
+        '<P class="form-control"><pre>Bachelor A</pre></P> B': "Bachelor A",
+        '<p class="form-controls">Bachelor</p>': None,
+    }
+    calendar = spark.createDataFrame([("t", 1)], "term string, term_code int")
+    got = {r.request_id: r.program for r in I.payload_programs(_pages(spark, pages), calendar).collect()}
+    assert got == {i: p for i, p in enumerate(pages.values()) if p is not None}
+
+
+def test_fetch_plan_with_a_long_calendar(spark):
+    terms = [(f"t{i}", i) for i in range(1500)]
+    calendar = spark.createDataFrame(terms, "term string, term_code int")
+    requests = spark.createDataFrame([(1, 7, datetime(2025, 1, 1), 0.1, 0.2, None)], (
+        "request_id long, student_number long, requested_at timestamp_ntz, portal_latency_sec double, "
+        "total_session_sec double, portal_error string"))
+    accounts = spark.createDataFrame([(7, None, 1400)], "student_number long, program string, last_term int")
+    rows = spark.createDataFrame([], "request_id long, term_code int")
+    payloads = spark.createDataFrame([], "request_id long, term string")
+    plan = delta.fetch_plan(requests, accounts, rows, payloads, calendar).first()
+    assert plan.terms_to_fetch == [t for t, code in terms if code > 1400]

@@ -60,12 +60,6 @@ def honors_label(thousandths: Column, bands=HONORS_BANDS) -> Column:
     return expr.otherwise(NO_HONORS)
 
 
-def honors_of_average(avg: Column, bands=HONORS_BANDS) -> Column:
-    """Honors text for a three-place average held as a double."""
-    t = (avg.cast("decimal(12,3)") * 1000).cast("long")
-    return honors_label(t, bands)
-
-
 def round2(avg: Column) -> Column:
     """Three-place average rounded half up to two places, as DECIMAL(9,2)."""
     return avg.cast("decimal(12,3)").cast("decimal(9,2)")

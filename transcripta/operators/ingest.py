@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from transcripta.functions import text as X
-from transcripta.functions.partitioning import spread_by
 
 DATA_ROW_WIDTH = 8
 
@@ -25,9 +24,11 @@ _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMIS
 _TR = r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"
 _TH = r"(?is)<th\b[^>]*>(.*?)</th\s*>"
 _TD = r"(?is)<td\b[^>]*>(.*?)</td\s*>"
-# First element whose class attribute holds the token form-control; group 3 is its content.
-_PROGRAM_BOX = (r"(?is)<([a-z][a-z0-9]*)\b[^>]*?\bclass\s*=\s*([\"'])(?:[^\"']*\s)?form-control"
-                r"(?:\s[^\"']*)?\2[^>]*>(.*?)</\1\s*>")
+# First element whose class attribute holds the token form-control: its name (1) and all that follows its tag (3).
+_PROGRAM_BOX = (r"(?is)<([a-z][a-z0-9]*)\b[^>]*?\sclass\s*=\s*([\"'])(?:[^\"']*\s)?form-control"
+                r"(?:\s[^\"']*)?\2[^>]*>(.*)")
+# Elements that never have content.
+_VOID = ["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"]
 _ORDINAL = r"^[0-9]+\.$"
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -47,9 +48,12 @@ def _re(p: str) -> F.Column:
 def decode_payloads(payloads: DataFrame) -> DataFrame:
     """Classify each body: ``status`` is 'failed' (NULL or not valid JSON),
     'no_list' (valid JSON without a string ``list``) or 'ok' with ``html`` set.
+
+    Bodies are dealt by load before they are decoded: one compressed row group
+    of pages is a single scan task, and later steps work per load anyway.
     """
     j = F.from_json(F.concat(F.lit('{"body":'), "payload", F.lit(',"end":true}')), _JSON_SCHEMA, _JSON_OPTIONS)
-    d = spread_by(payloads, "request_id").select(*PAYLOAD_KEYS, "payload", j.alias("_j"))
+    d = payloads.repartition("request_id").select(*PAYLOAD_KEYS, "payload", j.alias("_j"))
     valid = (F.col("payload").isNotNull() & F.col("_j._corrupt_record").isNull()
              & F.coalesce(F.col("_j.end"), F.lit(False)))
     field = F.try_variant_get("_j.body", "$.list", "variant")
@@ -96,12 +100,13 @@ def payload_table_rows(html_rows: DataFrame) -> DataFrame:
     cells of every row.  Later steps only read attributes, so Catalyst cannot
     inline (and repeat) the regular expressions into each use.
     """
-    ok = html_rows.filter(~F.col("failed"))
-    headers = F.transform(F.regexp_extract_all(F.col("html"), _re(_TH), F.lit(1)), X.element_text)
-    tight = X.tighten_markup(F.col("html"))
+    ok = html_rows.filter(~F.col("failed")).select(*PAYLOAD_KEYS, X.decode_page(F.col("html")).alias("page"))
+    headers = F.transform(F.regexp_extract_all(F.col("page"), _re(_TH), F.lit(1)),
+                          lambda th: X.strip_ws(X.plain_text(th)))
+    tight = X.tighten_markup(F.col("page"))
     rows = F.transform(F.regexp_extract_all(tight, _re(_TR), F.lit(1)),
                        lambda tr: F.transform(F.regexp_extract_all(tr, _re(_TD), F.lit(1)),
-                                              X.tightened_text))
+                                              X.plain_text))
     pages = ok.select(*PAYLOAD_KEYS, headers.alias("headers"), rows.alias("_rows"))
     names = F.transform("headers", X.normalize_header)
     positions = F.transform(F.array(*[F.lit(_HEADER_OF.get(c, c)) for c in CELL_COLUMNS]),
@@ -150,11 +155,8 @@ def payload_graded_rows(deduped: DataFrame) -> DataFrame:
 
 
 def payload_terms(payloads: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Semester, school year and term code of each payload from an exact label match.
-
-    The calendar is a fixed handful of terms, so it is broadcast.
-    """
-    cal = F.broadcast(calendar.select("term", "semester", "school_year", "term_code"))
+    """Semester, school year and term code of each payload from an exact label match."""
+    cal = calendar.select("term", "semester", "school_year", "term_code")
     return (payloads.select("payload_id", "term").join(cal, "term", "left")
             .select("payload_id", "term", F.col("term_code").isNotNull().alias("matched"),
                     "semester", "school_year", "term_code"))
@@ -162,11 +164,15 @@ def payload_terms(payloads: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def payload_programs(html_rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each load's program from the program box of its oldest calendar-matched page."""
-    cal = F.broadcast(calendar.select("term", "term_code"))
+    cal = calendar.select("term", "term_code")
     cands = (html_rows.filter(~F.col("failed") & F.col("html").rlike(_PROGRAM_BOX))
              .join(cal, "term")
              .select("request_id", "student_number", "payload_id", "term_code",
-                     X.element_text(F.regexp_extract(F.col("html"), _PROGRAM_BOX, 3)).alias("t")))
+                     F.lower(F.regexp_extract("html", _PROGRAM_BOX, 1)).alias("name"),
+                     F.regexp_extract("html", _PROGRAM_BOX, 3).alias("rest")))
+    inner = F.when(F.col("name").isin(_VOID), "").otherwise(X.inner_markup(F.col("rest"), F.col("name")))
+    cands = (cands.withColumn("page", X.decode_page(inner))
+             .withColumn("t", X.strip_ws(X.plain_text(F.col("page")))))
     first = (cands.groupBy("request_id")
              .agg(F.min_by(F.struct("student_number", "t"), F.struct("term_code", "payload_id")).alias("p")))
     program = F.concat(F.lit("Bachelor"), F.substring_index(F.col("p.t"), "Bachelor", -1))
@@ -176,7 +182,7 @@ def payload_programs(html_rows: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def typed_rows(graded: DataFrame, calendar: DataFrame) -> DataFrame:
     """Graded rows with their calendar attributes and a reject ``reason`` (NULL to stage)."""
-    cal = F.broadcast(calendar.select("term", "semester", "school_year", "term_code"))
+    cal = calendar.select("term", "semester", "school_year", "term_code")
     g = graded.join(cal, "term", "left")
     units_ok = F.col("units").rlike(_INTEGER) & F.col("units").try_cast("int").isNotNull()
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _VERSION_RE = re.compile(r"^v=(\d+)$")
 _BATCH_RE = re.compile(r"^batch=(\d+)$")
+COMMITS = "_commits"
 
 
 class TableStore:
@@ -58,8 +59,25 @@ class TableStore:
                 out.append(int(m.group(1)))
         return sorted(out)
 
+    # -- steps that write several tables -----------------------------------------
+    def begin(self) -> None:
+        """From now on a write counts only once its step is committed."""
+        fs, jpath = self._fs(f"{self.root}/{COMMITS}")
+        fs.mkdirs(jpath)
+
+    def commit(self, version: int) -> None:
+        self.write_version(COMMITS, self.spark.range(1), version)
+
+    def _readable(self, numbers: list[int], at_most: int | None) -> list[int]:
+        """Committed writes up to ``at_most``, and ``at_most`` itself: a step reads what it has written."""
+        numbers = [n for n in numbers if at_most is None or n <= at_most]
+        if not self.exists(f"{self.root}/{COMMITS}"):
+            return numbers
+        done = {*self.versions(COMMITS), at_most}
+        return [n for n in numbers if n in done]
+
     def latest_version(self, name: str, at_most: int | None = None) -> int | None:
-        vs = [v for v in self.versions(name) if at_most is None or v <= at_most]
+        vs = self._readable(self.versions(name), at_most)
         return vs[-1] if vs else None
 
     def write_version(self, name: str, df: DataFrame, version: int) -> str:
@@ -79,10 +97,6 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(f"{self.root}/{name}/v={v}")
 
-    def read_or_empty(self, name: str, schema, **kw) -> DataFrame:
-        df = self.read(name, schema=schema, **kw)
-        return df if df is not None else self.spark.createDataFrame([], schema)
-
     # -- append-only logs ----------------------------------------------------
     def append(self, name: str, df: DataFrame, batch_id: int) -> str:
         """Write one batch of an append-only table; a retry replaces the same batch."""
@@ -104,19 +118,10 @@ class TableStore:
 
     def read_log(self, name: str, schema, at_most: int | None = None) -> DataFrame:
         """All complete batches of an append-only table (up to batch ``at_most``)."""
-        paths = [f"{self.root}/{name}/batch={b}" for b in self.batches(name)
-                 if at_most is None or b <= at_most]
+        paths = [f"{self.root}/{name}/batch={b}" for b in self._readable(self.batches(name), at_most)]
         if not paths:
             if schema is None:
                 raise ValueError(f"table {name} has no batches yet and no schema was given")
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*paths)
-
-    # -- markers -------------------------------------------------------------
-    def mark(self, name: str) -> None:
-        fs, jpath = self._fs(f"{self.root}/_markers/{name}")
-        fs.create(jpath, True).close()
-
-    def marked(self, name: str) -> bool:
-        return self.exists(f"{self.root}/_markers/{name}")

@@ -166,6 +166,6 @@ def standard_step():
 
 
 def run(spark: SparkSession, store: TableStore, stream: DataFrame, schema, step, order_col: str,
-        settle: str | None = None) -> None:
+        settle: str | None = None, complete: bool = False) -> None:
     LoadStream(spark, store, schema, step, order_col=order_col, settle=settle).run(
-        stream, f"{store.root}/_checkpoint")
+        stream, f"{store.root}/_checkpoint", complete)
