@@ -31,12 +31,28 @@ def loads_in_order(rows):
     return [by_load[k] for k in sorted(by_load)]
 
 
-def bronze(rows, by_term=False):
+RECORD = ["student_number", "program", "academic_level", "subject_number", "code", "descriptive", "units",
+          "final_average", "equivalent_grade", "remarks", "semester", "school_year", "term_code"]
+
+
+def smallest_first(r):
+    """Column by column: null before any value, NaN after all, text by its bytes."""
+    def one(v):
+        if v is None:
+            return (0,)
+        if isinstance(v, float) and math.isnan(v):
+            return (2,)
+        return (1, v.encode() if isinstance(v, str) else v)
+    return [one(r.get(c)) for c in RECORD]
+
+
+def bronze(rows, by_term=False, tracked=()):
     """The versioned record after every load, rows tagged with is_correction."""
+    tracked = ["equivalent_grade", *tracked]
     stored = []
     for load in loads_in_order(with_levels(rows)):
         load = [r for r in load if r["subject_number"] is not None and r["equivalent_grade"] is not None]
-        load.sort(key=lambda r: (r["term_code"], r["subject_number"], r["code"] or "", r["equivalent_grade"]))
+        load.sort(key=smallest_first)
 
         def gk(r):
             return (r["student_number"], r["code"], r["term_code"]) if by_term else (r["student_number"], r["code"])
@@ -57,7 +73,7 @@ def bronze(rows, by_term=False):
                 continue
             m = top[gk(r)]
             for l in ls:
-                if l["equivalent_grade"] != r["equivalent_grade"]:
+                if any(l[c] != r[c] for c in tracked):
                     cands.append((r, m + 1, True))
                 else:
                     cands.append((r, l["entry_number"], False))

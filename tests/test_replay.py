@@ -14,7 +14,6 @@ from transcripta.sources import read_table
 RECORD = ["student_number", "program", "academic_level", "subject_number", "code", "descriptive", "units",
           "final_average", "equivalent_grade", "remarks", "semester", "school_year", "term_code",
           "entry_number"]
-KEY = ["student_number", "term_code", "subject_number", "equivalent_grade", "entry_number", "is_correction"]
 
 
 @pytest.fixture(scope="module")
@@ -27,11 +26,11 @@ def _counter(rs, cols):
     return Counter(tuple(compare.norm(r[c]) for c in cols) for r in rs)
 
 
-@pytest.mark.parametrize("by_term", [False, True])
-def test_record_keys(spark, data_dir, rows, by_term):
-    got = V.bronze_versions(read_table(spark, data_dir, "grade_rows"), by_term).collect()
-    exp = B.bronze(rows, by_term)
-    assert _counter(got, KEY) == _counter(exp, KEY)
+@pytest.mark.parametrize("by_term, tracked", [(False, ()), (True, ()), (True, ("units", "remarks"))])
+def test_record(spark, data_dir, rows, by_term, tracked):
+    got = V.bronze_versions(read_table(spark, data_dir, "grade_rows"), by_term, tracked).collect()
+    exp = B.bronze(rows, by_term, tracked)
+    assert _counter(got, [*RECORD, "is_correction"]) == _counter(exp, [*RECORD, "is_correction"])
 
 
 def test_delta_variant(spark, data_dir, rows):

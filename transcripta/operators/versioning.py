@@ -6,7 +6,9 @@ rows holding the highest entry number of the same student and subject code
 correction stored at ``max + 1``; an equal grade keeps the stored entry; a
 subject never seen starts at 1.  A candidate whose (student, term, subject
 number, grade, entry) is already stored is skipped, and nothing stored is ever
-changed or deleted.
+changed or deleted.  Of several rows of one load with that key the smallest is
+stored, compared column by column.  Other columns can be tracked besides the
+grade; a row then differs when any of them does.
 
 Whether a load stores a row depends on everything stored before it, so the
 replay is a fold, not a join.  Every step only looks at one student's rows,
@@ -21,8 +23,10 @@ students in the new loads and returns just the rows it adds.
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from transcripta import schemas
 from transcripta.functions.tasks import ship_package
@@ -45,14 +49,15 @@ VERSION_SCHEMA = T.StructType(
 
 _LOAD_COLUMNS = [c for c in schemas.RECORD_COLUMNS if c != "entry_number"] + ["request_id", "landed_at"]
 
-# The fold only sees what decides an entry number; payload columns are joined
-# back afterwards, which keeps the Arrow batches narrow and NaN grades intact.
+# The fold only sees what decides an entry number; all other columns are joined
+# back by the row's number in its load, which keeps the Arrow batches narrow.
 _KEY_COLUMNS = ["student_number", "landed_at", "request_id", "term_code", "subject_number", "code",
                 "equivalent_grade"]
 STORED_KEYS = T.StructType(
     [schemas.GRADE_ROWS[c] for c in ["student_number", "request_id", "term_code", "subject_number",
                                       "code", "equivalent_grade"]]
-    + [T.StructField("entry_number", T.IntegerType()), T.StructField("is_correction", T.BooleanType())])
+    + [T.StructField("entry_number", T.IntegerType()), T.StructField("is_correction", T.BooleanType()),
+       T.StructField("_row", T.IntegerType())])
 
 
 def load_rows(rows: DataFrame) -> DataFrame:
@@ -66,88 +71,82 @@ def _none(v):
     return None if v is None or v is pd.NA or (isinstance(v, float) and v != v) else v
 
 
-# Positions in a fold row: (_stored, student, landed_at, request_id, term, subject, code, grade, entry).
-_S, _STU, _AT, _REQ, _TERM, _SUBJ, _CODE, _GRADE, _ENTRY = range(9)
+# Positions in a fold row: (_stored, student, landed_at, request_id, term, subject, code, grade, tracked, row, entry, group).
+_S, _STU, _AT, _REQ, _TERM, _SUBJ, _CODE, _GRADE, _TRACKED, _ROW, _ENTRY, _GROUP = range(12)
 
 
 def replay_student(rows: list, by_term: bool) -> list:
     """Apply one student's incoming loads, in load order, on top of their stored rows.
 
     ``rows`` are fold rows of one student: stored ones carry their entry
-    number, incoming ones (one per distinct key within a load) their load.
-    Returns the stored keys the loads add as (student, request_id, term,
-    subject, code, grade, entry, is_correction).  ``by_term`` keys versions by
-    (code, term) instead of code, so a retaken subject is versioned per attempt.
+    number, incoming ones (one per distinct key within a load) their load and
+    their place in it.  Returns the stored keys the loads add as (student,
+    request_id, term, subject, code, grade, entry, is_correction, row).
+    ``by_term`` keys versions by (code, term) instead of code, so a retaken
+    subject is versioned per attempt.
     """
     keys: set = set()
-    state: dict = {}  # version key -> [max entry, set of grades at that entry]
+    state: dict = {}  # version key -> [max entry, set of tracked values (grade first) at that entry]
 
     def vkey(code, term):
         return (code, term) if by_term else code
 
-    def remember(code, term, subj, grade, entry):
-        keys.add((term, subj, grade, entry))
+    def remember(code, term, subj, values, entry):
+        keys.add((term, subj, values[0], entry))
         if code is None:
             return
-        k = vkey(code, term)
-        cur = state.get(k)
+        cur = state.get(vkey(code, term))
         if cur is None or entry > cur[0]:
-            state[k] = [entry, {grade}]
+            state[vkey(code, term)] = [entry, {values}]
         elif entry == cur[0]:
-            cur[1].add(grade)
+            cur[1].add(values)
 
     incoming = []
     for r in rows:
         if r[_S]:
-            remember(_none(r[_CODE]), int(r[_TERM]), int(r[_SUBJ]), float(r[_GRADE]), int(r[_ENTRY]))
+            remember(_none(r[_CODE]), int(r[_TERM]), int(r[_SUBJ]), (float(r[_GRADE]), r[_TRACKED]), int(r[_ENTRY]))
         else:
             incoming.append(r)
-    incoming.sort(key=lambda r: (r[_AT], r[_REQ], r[_TERM], r[_SUBJ], _none(r[_CODE]) is not None,
-                                 _none(r[_CODE]) or "", r[_GRADE]))
+    incoming.sort(key=lambda r: (r[_AT], r[_REQ], r[_ROW]))
     added = []
-    i, n = 0, len(incoming)
-    while i < n:
-        load_id = (incoming[i][_AT], incoming[i][_REQ])
-        j = i
-        while j < n and (incoming[j][_AT], incoming[j][_REQ]) == load_id:
-            j += 1
+    for (_, request_id), load in groupby(incoming, key=lambda r: (r[_AT], r[_REQ])):
         candidates = []
         changed = set()
-        for r in incoming[i:j]:
+        for r in load:
             code = _none(r[_CODE])
-            term, subj, grade = int(r[_TERM]), int(r[_SUBJ]), float(r[_GRADE])
+            term, subj, values = int(r[_TERM]), int(r[_SUBJ]), (float(r[_GRADE]), r[_TRACKED])
+            row = (int(r[_STU]), int(request_id), int(r[_ROW]))
             cur = state.get(vkey(code, term)) if code is not None else None
             if cur is None:
-                candidates.append((code, term, subj, grade, 1, False))
+                candidates.append((code, term, subj, values, 1, False, row))
                 continue
-            top, grades = cur
-            if any(g != grade for g in grades):
-                candidates.append((code, term, subj, grade, top + 1, True))
+            top, latest = cur
+            if any(v != values for v in latest):
+                candidates.append((code, term, subj, values, top + 1, True, row))
                 changed.add((code, term))
-            if grade in grades:
-                candidates.append((code, term, subj, grade, top, False))
+            if values in latest:
+                candidates.append((code, term, subj, values, top, False, row))
         stored_now = []
-        for code, term, subj, grade, entry, is_change in candidates:
+        for code, term, subj, values, entry, is_change, row in candidates:
             if not is_change and code is not None and (code, term) in changed:
                 continue
-            key = (term, subj, grade, entry)
+            key = (term, subj, values[0], entry)
             if key in keys:
                 continue
             keys.add(key)
-            stored_now.append((code, term, subj, grade, entry, is_change))
-        student, request_id = int(incoming[i][_STU]), int(load_id[1])
-        for code, term, subj, grade, entry, is_change in stored_now:
-            remember(code, term, subj, grade, entry)
-            added.append((student, request_id, term, subj, code, grade, entry, is_change))
-        i = j
+            stored_now.append((code, term, subj, values, entry))
+            student, request, at = row
+            added.append((student, request, term, subj, code, values[0], entry, is_change, at))
+        for stored in stored_now:
+            remember(*stored)
     return added
 
 
 _FOLD_INPUT = T.StructType(
     [T.StructField("_stored", T.BooleanType())]
     + [schemas.GRADE_ROWS[c] for c in _KEY_COLUMNS]
-    + [T.StructField("entry_number", T.IntegerType()), T.StructField("_group", T.StringType())])
-_GROUP = 9
+    + [T.StructField("_tracked", T.StringType()), T.StructField("_row", T.IntegerType()),
+       T.StructField("entry_number", T.IntegerType()), T.StructField("_group", T.StringType())])
 
 
 def subject_group(code) -> "F.Column":
@@ -276,17 +275,26 @@ def _fold(fold_in: DataFrame, record: DataFrame | None, by_term: bool) -> DataFr
     return exact.unionByName(settled).unionByName(redo)
 
 
-def apply_loads(record: DataFrame | None, loads: DataFrame, by_term: bool = False) -> DataFrame:
+def _tracked_values(columns) -> "F.Column":
+    """The tracked columns besides the grade as one exact text; a null is left out, so it differs from any value."""
+    return F.to_json(F.struct(*columns)) if columns else F.lit("")
+
+
+def apply_loads(record: DataFrame | None, loads: DataFrame, by_term: bool = False, tracked=()) -> DataFrame:
     """Rows that ``loads`` (output of ``load_rows``) add to ``record`` (VERSION_SCHEMA).
 
-    Only the deciding columns go through the fold, and only stored rows of
-    students present in ``loads`` are shuffled to it.  Each stored key
-    then takes its other columns from a load row with that key (the first by
-    grade and final average when a load repeats a key).  The new record is
-    ``record`` plus the returned rows.
+    ``tracked`` names columns whose change makes a new version, besides the
+    grade.  Only the deciding columns go through the fold, and only stored rows
+    of students present in ``loads`` are shuffled to it.  Rows are numbered
+    within their load from the smallest; what the fold stores takes its other
+    columns from the row of that number.  The new record is ``record`` plus the
+    returned rows.
     """
-    keys_in = (loads.select(*_KEY_COLUMNS).distinct()
-               .select(F.lit(False).alias("_stored"), *_KEY_COLUMNS,
+    in_load = Window.partitionBy("request_id", "student_number").orderBy(*_LOAD_COLUMNS)
+    loads = loads.withColumn("_row", F.row_number().over(in_load))
+    keys_in = (loads.withColumn("_tracked", _tracked_values(tracked))
+               .groupBy(*_KEY_COLUMNS, "_tracked").agg(F.min("_row").alias("_row"))
+               .select(F.lit(False).alias("_stored"), *_KEY_COLUMNS, "_tracked", "_row",
                        F.lit(None).cast("int").alias("entry_number")))
     if record is None:
         fold_in = keys_in
@@ -296,28 +304,16 @@ def apply_loads(record: DataFrame | None, loads: DataFrame, by_term: bool = Fals
         fold_in = keys_in.unionByName(relevant.select(
             F.lit(True).alias("_stored"), "student_number",
             F.lit(None).cast("timestamp_ntz").alias("landed_at"), F.lit(None).cast("long").alias("request_id"),
-            "term_code", "subject_number", "code", "equivalent_grade", "entry_number"))
-    stored = _fold(fold_in, record, by_term)
-    match = ["student_number", "request_id", "term_code", "subject_number", "equivalent_grade"]
-    src = loads.select(*[F.col(c).alias(f"_l_{c}") for c in _LOAD_COLUMNS])
-    cond = ([stored[c] == src[f"_l_{c}"] for c in match]
-            + [stored["code"].eqNullSafe(src["_l_code"])])
-    rest = [c for c in _LOAD_COLUMNS if c not in match + ["code"]]
-    detail = F.struct(*[F.col(f"_l_{c}").alias(c) for c in rest])
-    fa = F.col("_l_final_average")
-    pick = F.struct(F.coalesce(F.isnan(fa), F.lit(True)).alias("nan_last"), fa.alias("fa"),
-                    F.col("_l_descriptive").alias("d"), F.col("_l_units").alias("u"),
-                    F.col("_l_remarks").alias("r"), F.col("_l_program").alias("p"))
-    joined = (stored.join(src, cond, "inner")
-              .groupBy(*STORED_KEYS.names)
-              .agg(F.min_by(detail, pick).alias("x")))
-    out = joined.select(*STORED_KEYS.names, "x.*")
-    return out.select(*VERSION_SCHEMA.names)
-
-
-def bronze_versions(rows: DataFrame, by_term: bool = False) -> DataFrame:
+            "term_code", "subject_number", "code", "equivalent_grade", _tracked_values(tracked).alias("_tracked"),
+            F.lit(None).cast("int").alias("_row"), "entry_number"))
+    place = ["student_number", "request_id", "_row"]
+    stored = _fold(fold_in, record, by_term).select(*place, "entry_number", "is_correction")
+    return loads.join(stored, place).select(*VERSION_SCHEMA.names)
+
+
+def bronze_versions(rows: DataFrame, by_term: bool = False, tracked=()) -> DataFrame:
     """The whole record built from an empty start by every load of ``rows``."""
-    return apply_loads(None, load_rows(rows), by_term)
+    return apply_loads(None, load_rows(rows), by_term, tracked)
 
 
 def record_columns(record: DataFrame) -> DataFrame:

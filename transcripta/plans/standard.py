@@ -19,6 +19,8 @@ from transcripta.sources import TableStore, read_table
 
 RECORD = "base_student_grades"
 RECORD_BY_TERM = "base_student_grades_by_term"
+FACTS = "fct_semestral_grades"
+RECORD_TRACKED = "base_student_grades_tracked"
 
 
 def build_record(spark: SparkSession, data_dir: str, by_term: bool = False,
@@ -41,6 +43,14 @@ def bronze_versions_term_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.record_columns(build_record(spark, data_dir, by_term=True))
 
 
+def bronze_versions_tracked(spark: SparkSession, data_dir: str, tracked=("units", "remarks")) -> DataFrame:
+    """Versioned record keyed by student, code and term that also keeps corrections to the ``tracked`` columns."""
+    store = TableStore.fresh(spark, checkpoint_root(spark), "record")
+    rows = read_table(spark, data_dir, "grade_rows")
+    store.write_version(RECORD_TRACKED, V.bronze_versions(rows, by_term=True, tracked=tracked), 0)
+    return V.record_columns(store.read(RECORD_TRACKED, schema=V.VERSION_SCHEMA))
+
+
 def grade_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every correction the record captured, with the load that stored it."""
     return V.grade_corrections(build_record(spark, data_dir))
@@ -79,6 +89,14 @@ def _facts(record: DataFrame) -> DataFrame:
     return H.term_facts(H.current_term_subjects(_history(record)), record)
 
 
+def _record_and_facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The record and its term facts, both written, for jobs that read the facts more than once."""
+    store = TableStore.fresh(spark, checkpoint_root(spark), "facts")
+    record = build_record(spark, data_dir, store=store)
+    store.write_version(FACTS, _facts(record), 0)
+    return record, store.read(FACTS)
+
+
 def standard_term_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term averages and honors from the nested history."""
     return _facts(build_record(spark, data_dir))
@@ -99,7 +117,7 @@ def running_cumulative_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def semester_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's semester-1 facts paired with its semester-2 facts."""
-    return M.semester_pairs(_facts(build_record(spark, data_dir)))
+    return M.semester_pairs(_record_and_facts(spark, data_dir)[1])
 
 
 def academic_standing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +129,8 @@ def academic_standing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly gold rows of the medallion variant."""
-    record = build_record(spark, data_dir)
-    return H.year_summary(_facts(record), record)
+    record, facts = _record_and_facts(spark, data_dir)
+    return H.year_summary(facts, record)
 
 
 def student_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
