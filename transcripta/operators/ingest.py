@@ -196,14 +196,8 @@ def typed_rows(graded: DataFrame, calendar: DataFrame) -> DataFrame:
     return g.withColumn("reason", reason)
 
 
-def stage(graded: DataFrame, html_rows: DataFrame, calendar: DataFrame,
-          typed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Split graded rows into typed staging rows and rejects with a reason.
-
-    ``typed`` may pass in ``typed_rows`` already written once, so staging and
-    rejects do not parse the pages twice.
-    """
-    t = typed if typed is not None else typed_rows(graded, calendar)
+def stage(t: DataFrame, html_rows: DataFrame, calendar: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split typed rows into staging rows and rejects with a reason."""
     programs = payload_programs(html_rows, calendar).select("request_id", "program")
     staged = (t.filter(F.col("reason").isNull())
               .join(programs, "request_id", "left")
@@ -235,7 +229,7 @@ def graded_rows(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
 def ingest(payloads: DataFrame, calendar: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(staging rows, rejects, error log) for payloads that hold whole loads."""
     graded, html = graded_rows(payloads)
-    staged, rejects = stage(graded, html, calendar)
+    staged, rejects = stage(typed_rows(graded, calendar), html, calendar)
     return staged, rejects, payload_error_log(payloads)
 
 

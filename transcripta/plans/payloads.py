@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from transcripta.operators import ingest as I
@@ -81,20 +83,24 @@ def payload_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_ingest(spark: SparkSession, payloads: DataFrame, calendar: DataFrame,
-               store: TableStore, batch_id: int = 0) -> None:
+               store: TableStore, batch_id: int = 0,
+               choose: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Write staging rows, the rejects quarantine and the error log for whole loads.
 
     Bodies are decoded once and written, and typed rows are written once, so
     staging, rejects and the error log each read a materialized input instead
-    of re-parsing the pages.
+    of re-parsing the pages.  ``choose`` may pick the pages to ingest once it is
+    known what they hold: it gets the rows fit for staging, and returns the
+    (request_id, term) of the pages wanted.
     """
     store.write_version(DECODED, I.decode_payloads(payloads), batch_id)
     decoded = store.read(DECODED, version=batch_id)
-    html = I.html_of(decoded)
-    graded = I.graded_of(html)
-    store.write_version(TYPED, I.typed_rows(graded, calendar), batch_id)
+    store.write_version(TYPED, I.typed_rows(I.graded_of(I.html_of(decoded)), calendar), batch_id)
     typed = store.read(TYPED, version=batch_id)
-    staged, rejects = I.stage(graded, html, calendar, typed=typed)
+    if choose is not None:
+        wanted = choose(typed.filter("reason is null"))
+        decoded, typed = (df.join(wanted, ["request_id", "term"], "left_semi") for df in (decoded, typed))
+    staged, rejects = I.stage(typed, I.html_of(decoded), calendar)
     errors = I.errors_of(decoded)
     store.write_version(STAGING, staged, batch_id)
     store.write_version(REJECTS, rejects, batch_id)
