@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from transcripta import schemas
-from transcripta.operators import delta, history as H, ingest as I, inverted as INV
-from transcripta.operators import merge, state, versioning as V
+from transcripta.operators import by_load, delta, history as H, ingest as I, inverted as INV
+from transcripta.operators import state, versioning as V
 from transcripta.sources import TableStore
+from transcripta.sources.store import COMMITS
 from transcripta.streaming.runner import LoadStream, read_stream
 
 RECORD = "base_student_grades"
@@ -29,6 +30,11 @@ SEEN_REQUESTS = "_requests"
 SILVER = "int_student_history"
 FACTS = "fct_semestral_grades"
 YEARS = "dim_academic_years"
+TERM_VERSIONS = "fct_semestral_grades_versions"
+DECODED = "payloads_decoded"
+TYPED = "graded_rows_typed"
+LANDED = "_landed"
+LANDED_SCHEMA = "request_id long, term string, landed_at timestamp_ntz"
 
 
 def _log(store: TableStore, name: str, schema, prev: int | None) -> DataFrame:
@@ -98,10 +104,13 @@ def ingest_step(calendar: DataFrame):
     def step(ready: DataFrame, store: TableStore, version: int, prev: int | None) -> None:
         if ready.isEmpty():
             return
-        staged, rejects, errors = I.ingest(ready, calendar)
+        store.write_version(DECODED, I.decode_payloads(ready), version)
+        decoded = store.read(DECODED, version=version)
+        store.write_version(TYPED, I.typed_rows(I.graded_of(I.html_of(decoded)), calendar), version)
+        staged, rejects = I.stage(store.read(TYPED, version=version), I.html_of(decoded), calendar)
         store.append(STAGING, staged, version)
         store.append(REJECTS, rejects, version)
-        store.append(ERRORS, errors, version)
+        store.append(ERRORS, I.errors_of(decoded), version)
     return step
 
 
@@ -121,14 +130,16 @@ def audit_step(accounts: DataFrame, rows: DataFrame, payloads: DataFrame, calend
 
 # -- medallion layers ------------------------------------------------------------------
 
-def _one_per_key(df: DataFrame, key, order: str) -> DataFrame:
-    """Keep one build row per table key (the latest ``order``), so merges see unique keys."""
-    from pyspark.sql import Window
-    w = Window.partitionBy(*key).orderBy(F.col(order).desc_nulls_last())
-    return df.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1).drop("_n")
+def _replace(store: TableStore, name: str, new: DataFrame, touched: DataFrame, version: int, prev: int | None) -> None:
+    """Write ``name`` anew with the rows of the ``touched`` students replaced."""
+    old = store.read(name, at_most=prev) if prev is not None else None
+    if old is not None:
+        new = old.join(touched, "student_number", "left_anti").unionByName(new)
+    store.write_version(name, new, version)
 
 
 def standard_step():
+    """Version the new loads, then bring the layers of their students to where a transform per load leaves them."""
     def step(ready: DataFrame, store: TableStore, version: int, prev: int | None) -> None:
         if ready.isEmpty():
             return
@@ -137,34 +148,50 @@ def standard_step():
         touched = ready.select("student_number").distinct()
         record = (store.read_log(RECORD, V.VERSION_SCHEMA, at_most=version)
                   .join(touched, "student_number", "left_semi"))
-        silver_new = _one_per_key(H.subject_history(V.current_versions(record)),
-                                  ["student_number", "year_level", "semester"], "school_year")
-        silver_old = store.read(SILVER, at_most=prev) if prev is not None else None
-        silver = silver_new if silver_old is None else merge.upsert_if_changed(
-            silver_old, silver_new, ["student_number", "year_level", "semester"],
-            ["student_stats"], ["student_stats"])
-        store.write_version(SILVER, silver, version)
-        silver = store.read(SILVER, version=version).join(touched, "student_number", "left_semi")
-        facts_new = H.term_facts(H.current_term_subjects(silver), record)
-        facts_old = store.read(FACTS, at_most=prev) if prev is not None else None
-        facts = facts_new if facts_old is None else merge.upsert_if_changed(
-            facts_old, facts_new, ["student_number", "term_code"],
-            ["general_weighted_average", "total_units", "academic_honors", "remarks"],
-            ["general_weighted_average"])
-        store.write_version(FACTS, facts, version)
-        facts = store.read(FACTS, version=version).join(touched, "student_number", "left_semi")
-        years_new = _one_per_key(H.year_summary(facts, record), ["student_number", "year_level"],
-                                 "school_year")
-        years_old = store.read(YEARS, at_most=prev) if prev is not None else None
-        years = years_new if years_old is None else merge.upsert_if_changed(
-            years_old, years_new, ["student_number", "year_level"],
-            ["general_weighted_average", "cumulative_average", "total_units", "academic_awards",
-             "school_year_status"],
-            ["general_weighted_average", "school_year_status"])
-        store.write_version(YEARS, years, version)
+        store.write_version(TERM_VERSIONS, by_load.term_versions(record), version)
+        terms = store.read(TERM_VERSIONS, version=version)
+        _replace(store, SILVER, H.subject_history(V.current_versions(record)), touched, version, prev)
+        _replace(store, FACTS, by_load.stored_terms(terms), touched, version, prev)
+        _replace(store, YEARS, by_load.stored_years(terms, record), touched, version, prev)
     return step
 
 
+# -- payloads to every table of the medallion variant ------------------------------------
+
+def load_payloads_step(accounts: DataFrame, calendar: DataFrame):
+    """Ingest whole loads, then transform what they staged and keep the load state."""
+    steps = [standard_step(), load_state_step(accounts)]
+
+    def step(ready: DataFrame, store: TableStore, version: int, prev: int | None) -> None:
+        if ready.isEmpty():
+            return
+        store.append(LANDED, ready.select("request_id", "term", "landed_at"), version)
+        ingest_step(calendar)(ready, store, version, prev)
+        staged = store.read_batch(STAGING, version).select(*schemas.GRADE_ROWS.names)
+        for then in steps:
+            then(staged, store, version, prev)
+    return step
+
+
+def log_sessions(store: TableStore, requests: DataFrame, accounts: DataFrame, calendar: DataFrame,
+                 settle: str = "1 DAY", complete: bool = False) -> None:
+    """Append the audit rows of requests not logged yet whose loads have settled, or of all if the feed is complete.
+
+    The batch is named by the last committed step: logging again after a crash replaces it.
+    """
+    last = store.latest_version(COMMITS)
+    if last is None:
+        return
+    landed = store.read_log(LANDED, LANDED_SCHEMA, at_most=last)
+    if not complete:
+        top = landed.agg(F.max("landed_at")).scalar()
+        requests = requests.filter(F.col("requested_at") < top - F.expr(f"INTERVAL {settle}"))
+    rows = store.spark.createDataFrame([], schemas.GRADE_ROWS)
+    log = delta.session_audit_log(requests, accounts, rows, landed, calendar)
+    logged = _log(store, AUDIT, log.schema, last - 1)
+    store.append(AUDIT, log.join(logged, "request_id", "left_anti"), last)
+
+
 def run(spark: SparkSession, store: TableStore, stream: DataFrame, schema, step, order_col: str,
         settle: str | None = None, complete: bool = False) -> None:
     LoadStream(spark, store, schema, step, order_col=order_col, settle=settle).run(
