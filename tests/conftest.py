@@ -20,7 +20,9 @@ def spark():
     from transcripta.session import build_session
 
     s = build_session("local[4]", app_name="transcripta-tests", shuffle_partitions=8,
-                      extra_conf={"spark.ui.showConsoleProgress": "false"})
+                      extra_conf={"spark.ui.showConsoleProgress": "false",
+                                 # Tables cached by all tests, with their broadcasts, stay until the end.
+                                 "spark.driver.memory": "4g"})
     s.sparkContext.setLogLevel("ERROR")
     if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="transcripta-tests-"))
