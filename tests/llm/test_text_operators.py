@@ -111,6 +111,18 @@ def test_languages(docs):
     assert [got[d] for d in (4, 5, 10)] == ["und"] * 3 and got[9] == "fr" and got[7] == "en"
 
 
+def test_every_language_is_learned(spark):
+    # Made-up languages, each with an alphabet of its own; the first has nearly all rows.
+    def text(i):
+        return " ".join(chr(0x4E00 + 8 * i + k) * 3 for k in range(8))
+
+    rows = [(i, text(i % 70), f"l{i % 70:02}") for i in range(210)] + [(i, text(0), "l00") for i in range(210, 3000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = fit_languages(docs, most_rows=100)
+    assert len(model.languages) == 70
+    assert identify_languages(docs, model).where("lang_pred <> lang").count() == 0
+
+
 def test_search_equals_scoring_everything(spark, docs):
     got = search(docs, docs.where("doc_id in (1, 4, 8)").withColumnRenamed("doc_id", "query_id")).collect()
     found = {q: [r.doc_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q] for q in (1, 4, 8)}

@@ -26,7 +26,7 @@ _LETTERS = np.array([b if 0x61 <= b <= 0x7A or b >= 0x80 else 0x20 for b in rang
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Bit-sliced Bloom filters: bit i of a slot belongs to the filter of ``languages[i]``."""
+    """Bit-sliced Bloom filters: bit i % 64 of a slot in row i // 64 belongs to the filter of ``languages[i]``."""
 
     languages: tuple[str, ...]
     slots: np.ndarray
@@ -73,34 +73,35 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_languages(labelled: DataFrame, most_rows: int = 20_000, share: float = 0.25, least_count: int = 3) -> LanguageFilters:
     """Learn the filters from rows with ``doc_id``, ``text`` and ``lang`` (null ones are passed over).
 
-    About ``most_rows`` rows, chosen by a hash of ``doc_id``, are counted; all
-    where there are fewer.  A language's filter holds the n-grams that it uses
-    at least ``share`` as often as the language that uses them most, seen
-    ``least_count`` times or more.  At most 64 languages, the most frequent
-    ones, have a filter.
+    About ``most_rows`` rows of each language, chosen by a hash of ``doc_id``,
+    are counted; all where there are fewer, so a rare language is learned
+    however large the table is.  A language's filter holds the n-grams that it
+    uses at least ``share`` as often as the language that uses them most, seen
+    ``least_count`` times or more.
     """
     ship_package()
     labelled = labelled.where("lang is not null and text is not null")
-    rows = labelled.count()
+    rows = {row["lang"]: row["n"] for row in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not rows:
-        return LanguageFilters((), np.zeros(1 << _SLOT_BITS, np.uint64), np.zeros(0))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(min(1.0, most_rows / rows) * (1 << 30)))
+        return LanguageFilters((), np.zeros((0, 1 << _SLOT_BITS), np.uint64), np.zeros(0))
+    below = F.create_map(*(F.lit(x) for lang, n in rows.items() for x in (lang, int(min(1.0, most_rows / n) * (1 << 30)))))
+    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < below[F.col("lang")])
     counts = (sample.select("lang", "text").mapInArrow(_count, "lang string, gram bigint, n bigint")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)).toArrow()
-    by_size = counts.group_by("lang").aggregate([("n", "sum")]).sort_by([("n_sum", "descending"), ("lang", "ascending")])
-    languages = tuple(sorted(by_size["lang"].to_pylist()[:64]))
-    code = pc.index_in(counts["lang"], pa.array(languages, pa.string()))
-    counts = counts.append_column("code", code).filter(pc.is_valid(code))
+    languages = tuple(sorted(pc.unique(counts["lang"]).to_pylist()))
+    code = pc.index_in(counts["lang"], pa.array(languages, pa.string())).to_numpy()
     grams, at = np.unique(counts["gram"].to_numpy(), return_inverse=True)
-    used = np.zeros((len(languages), len(grams)))
-    used[counts["code"].to_numpy(), at] = counts["n"].to_numpy()
-    used /= np.maximum(used.sum(1, keepdims=True), 1)
-    held = used >= np.maximum(share * used.max(0), 1e-300)
-    slots = np.zeros(1 << _SLOT_BITS, np.uint64)
-    for i, own in enumerate(held):
-        for slot in _slots(grams[own].astype(np.uint32)):
-            slots[slot] |= np.uint64(1 << i)
-    filled = np.array([np.mean(slots >> np.uint64(i) & np.uint64(1)) for i in range(len(languages))])
+    used = counts["n"].to_numpy() / np.bincount(code, counts["n"].to_numpy(), len(languages))[code]
+    most = np.zeros(len(grams))
+    np.maximum.at(most, at, used)
+    held = used >= share * most[at]
+    slots = np.zeros((-(-len(languages) // 64), 1 << _SLOT_BITS), np.uint64)
+    filled = np.zeros(len(languages))
+    for i in range(len(languages)):
+        own, bit = slots[i // 64], np.uint64(i % 64)
+        for slot in _slots(grams[at[held & (code == i)]].astype(np.uint32)):
+            own[slot] |= np.uint64(1) << bit
+        filled[i] = np.mean(own >> bit & np.uint64(1))
     return LanguageFilters(languages, slots, filled**_HASHES)
 
 
@@ -124,13 +125,13 @@ def identify_languages(docs: DataFrame, model: LanguageFilters) -> DataFrame:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, at, 1 << 20):
             grams, first = _grams(batch.column(at))
-            found = np.full(len(grams), ~np.uint64(0))
-            for slot in _slots(grams):
-                found &= slots.value[slot]
+            places = list(_slots(grams))
             total = np.maximum(np.diff(first), 1)
             points = np.zeros((batch.num_rows, len(names)))
             for i in range(len(names)):
-                hits = np.concatenate(([0], np.cumsum(found >> np.uint64(i) & np.uint64(1), dtype=np.int64)))
+                if i % 64 == 0:
+                    found = np.bitwise_and.reduce([slots.value[i // 64][slot] for slot in places])
+                hits = np.concatenate(([0], np.cumsum(found >> np.uint64(i % 64) & np.uint64(1), dtype=np.int64)))
                 rate = (hits[first[1:]] - hits[first[:-1]]) / total
                 points[:, i] = np.clip((rate - false_hits[i]) / (1 - false_hits[i]), 0, 1)
             letters = pc.fill_null(pc.match_substring_regex(batch.column(at), r"\p{L}"), False).to_numpy(zero_copy_only=False)
