@@ -105,6 +105,19 @@ def test_licences(spark, docs):
     assert all(r.n_names == 0 for r in scan_licences(docs).collect())
 
 
+def test_notices_do_not_depend_on_other_texts(spark):
+    # Made-up wordings: an older one that shares only its mandatory phrase with the template, and one with a clause put in.
+    older = ("Redistribution and use in source and binary forms are permitted provided that the above copyright notice and this "
+             "paragraph are duplicated")
+    longer = ("modification. Permission to use, copy, modify, and distribute this software for any purpose and in any place, be it "
+              "at home, at school or at work, with or without fee is hereby granted")
+    rows = [(1, older), (2, longer), (3, "redistribution in binary forms and use in source"), (4, f"{older} {older}")]
+    others = [(10 + i, "with or without modification the following conditions are met for any purpose") for i in range(20)]
+    for more in ([], others):
+        found = scan_licences(spark.createDataFrame(rows + more, "doc_id int, text string")).where("doc_id < 10").collect()
+        assert {r.doc_id: [n.label for n in r.notices] for r in found} == {1: ["bsd"], 2: ["isc"], 3: [], 4: ["bsd", "bsd"]}
+
+
 def test_languages(docs):
     model = fit_languages(docs, least_count=1)
     got = {r.doc_id: r.lang_pred for r in identify_languages(docs, model).collect()}

@@ -1,4 +1,4 @@
-"""Find licence notices in texts through a positional index of their rarest words."""
+"""Find licence notices in texts through a positional index of the notices' words."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from transcripta.functions.tasks import ship_package
-from transcripta.llm.words import LOWER, WORD_BYTES, cut_words, hash_words, slices, text_bytes
+from transcripta.llm.words import LOWER, WORD_BYTES, cut_words, hash_words, ragged, slices, text_bytes
 
 #: Names that mark a licence wherever their words follow each other.
 NAMES = {
@@ -56,7 +56,6 @@ TEMPLATES = (
     Template("all-rights-reserved", "All rights reserved", ("all rights reserved",)),
 )
 
-_RARE = 4  # words of a template that are looked up
 _OWN = ("n_words", "n_names", "first_word", "last_word", "name_labels", "labels", "score", "notices")
 
 
@@ -93,52 +92,78 @@ def _frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
 
 
 class LicenceIndex:
-    """Postings (template, position) of each template's rarest words in the corpus."""
+    """Postings (template, position) of every word of the templates."""
 
     def __init__(self, templates: tuple[Template, ...], vocabulary: np.ndarray, idf: np.ndarray):
-        self.labels, self.words, self.weights, self.phrases, postings = [], [], [], [], []
+        self.vocabulary, self.idf = vocabulary, idf
+        self.labels, self.words, self.weights, self.phrases, self.leads, postings = [], [], [], [], [], []
         names = [Template(label, name, (name,)) for name, label in NAMES.items()]
         for number, template in enumerate([*names, *templates]):
             words = _hashes(template.text)
-            weight = idf[np.searchsorted(vocabulary, words)]
+            code = np.searchsorted(vocabulary, words)
             self.labels.append(template.label)
             self.words.append(words)
-            self.weights.append(weight / weight.sum())
+            self.weights.append(idf[code] / idf[code].sum())
             self.phrases.append([_hashes(p) for p in template.phrases])
-            for position in np.argsort(-weight, kind="stable")[: 1 if number < len(names) else _RARE].tolist():
-                postings.append((int(words[position]), number, position))
+            self.leads.append(int(_starts(words, self.phrases[-1][0])[0]))
+            postings += [(int(c), number, position) for position, c in enumerate(code)]
         postings.sort()
         self.names = len(names)
-        self.keys = np.array([p[0] for p in postings], np.uint64)
+        self.low = np.searchsorted([p[0] for p in postings], np.arange(len(vocabulary) + 1))
         self.places = np.array([p[1:] for p in postings], np.int64)
 
+    def _looked_up(self, held: np.ndarray) -> np.ndarray:
+        """Which of the words that each text holds are looked up.
+
+        For each template whose mandatory words a text holds, that is the
+        rarest word of the first phrase: wherever the phrase stands, so does it.
+        """
+        out = np.zeros_like(held)
+        for phrases in self.phrases:
+            own = np.searchsorted(self.vocabulary, np.concatenate(phrases))
+            lead = own[: len(phrases[0])]
+            out[held[:, own].all(1), lead[np.argmax(self.idf[lead])]] = True
+        return out
+
     def find(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """(row, template, start among the row's words, share of the template's weight that stands in place)."""
-        low, high = np.searchsorted(self.keys, words, "left"), np.searchsorted(self.keys, words, "right")
-        at = np.flatnonzero(high > low)
-        counts = (high - low)[at]
-        posting = np.repeat(low[at] - np.cumsum(counts) + counts, counts) + np.arange(int(counts.sum()))
-        at = np.repeat(at, counts)
-        template, start = self.places[posting, 0], at - self.places[posting, 1]
-        row = np.searchsorted(first, at, "right") - 1
-        # Rare words that agree on where the template starts are one candidate.
-        found, votes = np.unique(np.stack([row, template, start]), axis=1, return_counts=True)
-        for row, template, start, vote in zip(*found.tolist(), votes.tolist()):
-            own = self.words[template]
-            begin, stop = max(start, int(first[row])), min(start + len(own), int(first[row + 1]))
-            if template < self.names:
-                if stop - begin == len(own) and (words[begin:stop] == own).all():
-                    yield row, template, start - int(first[row]), 1.0
-            elif vote >= min(2, len(own)):
-                same = words[begin:stop] == own[begin - start : stop - start]
-                text = words[max(int(first[row]), start - 8) : min(int(first[row + 1]), start + len(own) + 8)]
-                if all(_holds(text, phrase) for phrase in self.phrases[template]):
-                    yield row, template, begin - int(first[row]), float(self.weights[template][begin - start : stop - start][same].sum())
-
-
-def _holds(words: np.ndarray, phrase: np.ndarray) -> bool:
-    starts = np.flatnonzero(words[: max(0, len(words) - len(phrase) + 1)] == phrase[0])
-    return any((words[s : s + len(phrase)] == phrase).all() for s in starts)
+        code = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
+        at = np.flatnonzero(self.vocabulary[code] == words)
+        code, row = code[at], np.searchsorted(first, at, "right") - 1
+        held = np.zeros((len(first) - 1, len(self.vocabulary)), bool)
+        held[row, code] = True
+        used = self._looked_up(held)[row, code]
+        at, code, row = at[used], code[used], row[used]
+        counts = self.low[code + 1] - self.low[code]
+        posting = ragged(self.low[code], counts)
+        template, start = self.places[posting, 0], np.repeat(at, counts) - self.places[posting, 1]
+        row = np.repeat(row, counts)
+        for number, own in enumerate(self.words):
+            lead, phrase = self.leads[number], self.phrases[number][0]
+            here = template == number
+            rows, starts = row[here], start[here]
+            inside = (starts + lead >= first[rows]) & (starts + lead + len(phrase) <= first[rows + 1])
+            rows, starts = rows[inside], starts[inside]
+            for i, word in enumerate(phrase):
+                same = words[starts + lead + i] == word
+                rows, starts = rows[same], starts[same]
+            for r, s in np.unique(np.stack([rows, starts], 1), axis=0).tolist():
+                low, high = int(first[r]), int(first[r + 1])
+                begin, stop = max(s, low), min(s + len(own), high)
+                # The other phrases stand no further off than the notice is long.
+                near = words[max(low, s - len(own)) : min(high, s + 2 * len(own))]
+                if all(len(_starts(near, other)) for other in self.phrases[number][1:]):
+                    same = words[begin:stop] == own[begin - s : stop - s]
+                    score = 1.0 if number < self.names else float(self.weights[number][begin - s : stop - s][same].sum())
+                    yield r, number, begin - low, score
+
+
+def _starts(words: np.ndarray, phrase: np.ndarray) -> np.ndarray:
+    """Where the phrase stands among the words."""
+    starts = np.arange(max(0, len(words) - len(phrase) + 1))
+    for i, word in enumerate(phrase):
+        starts = starts[words[starts + i] == word]
+    return starts
 
 
 def scan_licences(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES) -> DataFrame:
@@ -146,8 +171,10 @@ def scan_licences(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES)
 
     Words are runs of ASCII letters and digits and all characters beyond ASCII,
     with A-Z in lower case; a null text has none.  How rare a word is, is
-    counted over all texts.  Each template is looked up by its rarest words; where they agree
-    on its position, its mandatory phrases are verified there.
+    counted over all texts.  A text's rarest words of the templates that it may
+    hold are looked up, and each template's mandatory phrases are verified
+    where these words place it.  A notice counts wherever all its phrases
+    stand, whatever the other words are and whatever other texts hold.
 
     New columns (input columns of these names are replaced): ``n_words``;
     ``n_names``, places of a licence name, with the smallest and largest start
