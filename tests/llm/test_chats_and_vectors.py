@@ -1,8 +1,13 @@
 """Chat formatting and near vectors on small rows made up for the tests."""
 
+import pickle
+
+import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
+from transcripta.llm import near_vectors as near
 from transcripta.llm.chats import CONTROLS, LEARNED, escape, format_chats, parse, render, unescape
 from transcripta.llm.near_vectors import near_vectors
 
@@ -36,3 +41,23 @@ def test_near_vectors(spark):
     assert got == {1: (3, 1), 2: (3, 1), 3: (4, 1), 4: (1, 1), 5: (0, 5), 6: (0, 6), 7: (0, 7), 8: (0, 8), 9: (0, 9),
                    10: (0, 10), 11: (3, 1)}
     assert near_vectors(df.where("false")).collect() == []
+
+
+class Forgetful:
+    """A graph that finds its own vectors at any breadth, and what is near to others from 128 on."""
+
+    def __init__(self, vectors):
+        self.vectors = vectors.astype(np.float32)
+
+    def search(self, queries, least, breadth):
+        cosine = queries @ self.vectors.T
+        return np.nonzero((cosine >= least) & ((breadth >= 128) | (cosine > 1 - 1e-6).any(1, keepdims=True)))
+
+
+def test_breadth_suits_vectors_of_other_shards(monkeypatch):
+    monkeypatch.setattr(near, "SmallWorld", Forgetful)
+    vectors = np.random.default_rng(1).normal(size=(400, 32))  # no two of them are near each other
+    shard = pa.table({"id": np.arange(400), "dims": pa.array([32] * 400, pa.int32()), "shard": np.zeros(400, np.int64),
+                      "copies": np.ones(400, np.int64), "embedding": pa.array(list(vectors))})
+    built = near._build(shard, shard.slice(0, 0), 0.9, 0.995)
+    assert pickle.loads(built["graph"][0].as_py())[-1] == 128

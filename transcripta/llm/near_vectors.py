@@ -29,17 +29,40 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(1, keepdims=True))
 
 
-def _build(group: pa.Table, cosine: float, recall: float) -> pa.Table:
-    """One shard's graph with the breadth at which it finds ``recall`` of the links of audited vectors."""
+def _near(unit: np.ndarray, cosine: float) -> np.ndarray:
+    """For each vector another one, in a random direction from it, at ``cosine`` to 1."""
+    away = np.random.default_rng(7).normal(size=unit.shape)
+    away -= (away * unit).sum(1, keepdims=True) * unit
+    away /= np.maximum(np.sqrt((away * away).sum(1, keepdims=True)), 1e-12)
+    to = np.linspace(cosine, 1, len(unit))[:, None]
+    return _unit(to * unit + np.sqrt(np.maximum(0, 1 - to * to)) * away)
+
+
+def _breadth(graph: SmallWorld, queries: np.ndarray, least: float, recall: float, breadth: int) -> int:
+    """The first of ``breadth`` and its doubles at which the graph finds ``recall`` of the queries' links."""
+    queries = queries.astype(np.float32)
+    there = int((queries @ graph.vectors.T >= least).sum())
+    while breadth < len(graph.vectors) and len(graph.search(queries, least, breadth)[0]) < recall * there:
+        breadth *= 2
+    return breadth
+
+
+def _build(group: pa.Table, others: pa.Table, cosine: float, recall: float) -> pa.Table:
+    """One shard's graph with the breadth at which it finds ``recall`` of the links of vectors that it does not hold.
+
+    These are vectors of other shards and, as they may have few links or none,
+    near copies made of some of its own.
+    """
+    if not group.num_rows:
+        return pa.table({"dims": pa.array([], pa.int32()), "shard": pa.array([], pa.int64()), "graph": pa.array([], pa.binary())})
     group = group.sort_by("id")  # the same graph again if a task is repeated
     dims, shard = group["dims"][0].as_py(), group["shard"][0].as_py()
     unit = _unit(_matrix(group["embedding"], dims))
     graph = SmallWorld(unit)
-    audited = unit[np.linspace(0, len(unit) - 1, min(len(unit), AUDITED)).astype(int)]
-    there = int((audited.astype(np.float32) @ graph.vectors.T >= cosine - _MARGIN).sum())
-    breadth = 32
-    while breadth < len(unit) and len(graph.search(audited.astype(np.float32), cosine - _MARGIN, breadth)[0]) < recall * there:
-        breadth *= 2
+    some = unit[np.linspace(0, len(unit) - 1, min(len(unit), AUDITED)).astype(int)]
+    breadth = _breadth(graph, _near(some, cosine), cosine - _MARGIN, recall, 32)
+    if others.num_rows:
+        breadth = _breadth(graph, _unit(_matrix(others["embedding"], dims)), cosine - _MARGIN, recall, breadth)
     blob = pickle.dumps((vars(graph), unit, group["id"].to_numpy(), group["copies"].to_numpy(), breadth))
     return pa.table({"dims": pa.array([dims], pa.int32()), "shard": pa.array([shard], pa.int64()), "graph": pa.array([blob], pa.binary())})
 
@@ -83,7 +106,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.995)
     Equal vectors are reduced to one first.  The others are dealt to shards by
     a hash, each with a graph of its own, and every vector searches every
     shard.  Each shard widens its beam until it finds ``recall`` of the links
-    of audited vectors; candidates are verified in double precision, so no
+    of audited vectors, none of which it holds; candidates are verified in double precision, so no
     pair below ``cosine`` is linked.
     """
     scratch = Scratch(vectors.sparkSession, "near-vectors")
@@ -92,14 +115,18 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.995)
     distinct = scratch.keep(
         vectors.where(sound).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count_distinct("vec_id").alias("copies"))
         .withColumn("dims", F.size("embedding")))
-    shards = max(LEAST_SHARDS, -(-distinct.count() // SHARD))
-    blocks = max(1, -(-distinct.count() // BLOCK))
-    graphs = scratch.keep(
-        distinct.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards))).groupBy("dims", "shard")
-        .applyInArrow(lambda group: _build(group, cosine, recall), "dims int, shard bigint, graph binary"))
+    rows = distinct.count()
+    shards, blocks = max(LEAST_SHARDS, -(-rows // SHARD)), max(1, -(-rows // BLOCK))
+
     def every(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint")))
 
+    dealt = distinct.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
+    audited = (dealt.where(F.pmod(F.xxhash64(F.lit(2), "id"), F.lit(max(1, rows // AUDITED))) == 0)
+               .withColumnRenamed("shard", "own").withColumn("shard", every(shards)).where("shard <> own"))
+    graphs = scratch.keep(
+        dealt.groupBy("dims", "shard").cogroup(audited.groupBy("dims", "shard"))
+        .applyInArrow(lambda group, others: _build(group, others, cosine, recall), "dims int, shard bigint, graph binary"))
     queries = distinct.withColumn("block", F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(blocks))).withColumn("shard", every(shards))
     found = scratch.keep(
         graphs.withColumn("block", every(blocks)).groupBy("dims", "shard", "block")
