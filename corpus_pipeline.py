@@ -16,10 +16,20 @@ from transcripta.llm.packing import pack_documents
 from transcripta.llm.repeated_passages import remove_repeated_passages
 from transcripta.llm.scratch import Scratch
 
+#: A text that scores less holds next to nothing of any learned language; texts in a learned one score far more.
+LEAST_SCORE = 0.1
+
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language, and name the language of those without a label."""
-    found = identify_languages(docs, fit_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Drop documents in no known language, and name the language of those without a label.
+
+    That is texts without letters and those that are like no learned language.
+    One in an unlearned language that looks like a learned one stays.  So does
+    a text with letters whose label names a language that could not be learned.
+    """
+    model = fit_languages(docs)
+    known = (F.col("score") >= LEAST_SCORE) | ~F.col("lang").isin(*model.languages)
+    found = identify_languages(docs, model).where((F.col("lang_pred") != UNKNOWN) & known)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
