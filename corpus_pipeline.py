@@ -34,9 +34,10 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each class of near copies."""
+    """Keep the first document of each class of near copies, once; rows without ``doc_id`` all stay."""
     others = near_copies(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    first = docs.where("doc_id is not null").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return first.select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def own_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

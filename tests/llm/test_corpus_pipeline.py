@@ -12,3 +12,12 @@ def test_texts_in_no_known_language_go(spark):
     docs = spark.createDataFrame(rows, COLUMNS)
     got = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, docs, "").collect()}
     assert got == {**{i: "en" for i in range(5)}, **{i: "fr" for i in range(5, 10)}, 10: "en", 13: "ja"}
+
+
+def test_repeated_rows_stay_once(spark):
+    text = "one two three four five six seven"
+    rows = [(1, text, "en"), (1, text, "en"), (2, text, "en"), (3, "other words", "en"), (3, "other words", "en"), (4, None, "en"),
+            (None, "no number", "en"), (None, "no number", "en")]
+    docs = spark.createDataFrame(rows, COLUMNS)
+    got = [r.doc_id for r in corpus_pipeline.one_of_near_copies(spark, docs, "").collect()]
+    assert sorted(got, key=lambda i: i or 0) == [None, None, 1, 3, 4]
