@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transcripta.llm.chats import chat_checksums, format_chats
+from transcripta.llm.decontamination import find_benchmark_passages
+from transcripta.llm.importance import rank_by_importance
 from transcripta.llm.languages import fit_languages, identify_languages
 from transcripta.llm.licences import scan_licences
 from transcripta.llm.mixing import mix_sources
@@ -15,6 +17,7 @@ from transcripta.llm.packing import pack_documents
 from transcripta.llm.quality import score_quality
 from transcripta.llm.repeated_passages import remove_repeated_passages
 from transcripta.llm.search import search
+from transcripta.llm.token_alignment import align_tokens
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -79,3 +82,24 @@ def like_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents most like each hundredth one, by BM25 with its whole text as the query."""
     docs = read(spark, folder, "documents")
     return search(docs, docs.where("doc_id % 100 = 0").select(F.col("doc_id").alias("query_id"), "text"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeness to the benchmark's texts, and its rank if it is among the twentieth part drawn by it."""
+    return (rank_by_importance(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+            .select("doc_id", "n_features", "weight", "score", "rank"))
+
+
+def tokenizer_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in each document, and a checksum of the groups between meeting points."""
+    checksum = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return align_tokens(read(spark, folder, "documents")).select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum",
+        checksum.alias("groups_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document stands in benchmark items too, and a checksum of the items' ids."""
+    return find_benchmark_passages(read(spark, folder, "documents"), read(spark, folder, "benchmark")).select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

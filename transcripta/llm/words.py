@@ -61,7 +61,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: int, most_bytes: int = 8 <<
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all rows end to end, and where each row starts (one more than rows); null is empty."""
-    column = column.cast(pa.large_string()).fill_null("")
+    column = column.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(data, np.uint8) if data and data.size else np.zeros(0, np.uint8)
