@@ -12,7 +12,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,10 @@ from transcripta.llm.words import MIX, mix, slices
 
 #: How byte-level vocabularies split text before merging.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Parts that both tokenizers encode alike alone and in a text: each begins with a space that follows a character other
+#: than white space, where no token of either goes on.
+_PARTS = re.compile(r"(?:\A|(?<=\S)) \s*\S+(?:[^\S ]\s*\S+)*(?:\s+\Z)?")
+_HELD = 3 << 20  # characters of distinct parts that a task remembers
 _FAN_IN = 32  # vectors that one task adds up
 _COUNTS = "part bigint, counts binary"
 
@@ -112,23 +119,33 @@ def _tokenize(batches: Iterator[pa.RecordBatch], definition: str, model: bytes,
     whole = Tokenizer.from_str(definition)
     whole.encode_special_tokens = True  # their strings in a text are ordinary text
     pieces = SentencePieceProcessor(model_proto=model)
+    crossing = any(re.search(rb"\S ", token) for token in b_tokens)  # then texts have no parts
+    known: dict[str, tuple[bytes, bytes] | None] = {}
 
-    def ids(text: str | None) -> tuple[bytes, bytes]:
-        if not text:
-            return b"", b""
-        spaced = " " + text
+    def a_ids(part: str) -> list[int]:
         try:
-            a = quick.encode_to_numpy(spaced, disallowed_special=())
+            return quick.encode_ordinary(part)
         except ValueError:  # very long runs of white space
-            a = np.array(whole.encode(spaced, add_special_tokens=False).ids)
-        b = pieces.encode(text)
-        data = spaced.encode()
-        if b"".join([a_tokens[i] for i in a.tolist()]) != data or b"".join([b_tokens[i] for i in b]) != data:
-            return b"", b""
-        return a.astype(kind).tobytes(), np.array(b, kind).tobytes()
+            return whole.encode(part, add_special_tokens=False).ids
 
+    def learn(parts: list[str]) -> None:
+        for part, b in zip(parts, pieces.encode([part[1:] for part in parts], num_threads=1)):
+            a, data = a_ids(part), part.encode()
+            given_back = b"".join([a_tokens[i] for i in a]) == data == b"".join([b_tokens[i] for i in b])
+            known[part] = (array(kind, a).tobytes(), array(kind, b).tobytes()) if given_back else None
+
+    held = 0
     for batch in slices(batches, 1, 2 << 20):
-        a, b = zip(*map(ids, batch.column(1).to_pylist()))
+        if held > _HELD:
+            known.clear()
+            held = 0
+        texts = [[] if not text else not crossing and _PARTS.findall(" " + text) or [" " + text]
+                 for text in batch.column(1).to_pylist()]
+        new = list(set(chain.from_iterable(texts)) - known.keys())
+        held += sum(map(len, new))
+        learn(new)
+        ids = [[known[part] for part in parts] for parts in texts]
+        a, b = ([b"" if None in parts else b"".join([part[side] for part in parts]) for parts in ids] for side in (0, 1))
         yield pa.record_batch([batch.column(0), pa.array(a, pa.binary()), pa.array(b, pa.binary())], names=["doc_id", "a", "b"])
 
 
@@ -234,7 +251,7 @@ def align_tokens(docs: DataFrame, byte_level: str | None = None, pieces: str | N
     with open(pieces or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
     a, b = byte_level_tokens(definition), piece_tokens(model)
-    kind = np.min_scalar_type(max(len(a), len(b))).str
+    kind = "H" if max(len(a), len(b)) <= 1 << 16 else "I"
     align = (kind, *(np.fromiter(map(len, tokens), np.int64, len(tokens)) for tokens in (a, b)))
     pairs = linkable_pairs(a, b)
     levels = perfect_hash(pairs)
