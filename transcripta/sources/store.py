@@ -4,7 +4,9 @@ Plain Parquet cannot update rows in place, so a merged table is written as a
 new version directory and readers take the newest version whose write
 completed (Spark's committer leaves ``_SUCCESS`` last).  Appends are keyed by
 a batch id: re-running a batch overwrites its own directory, which makes a
-retried micro-batch idempotent.  Paths go through Hadoop's FileSystem API so
+retried micro-batch idempotent.  Tables whose rows belong to students can be
+dealt into buckets of students: a step then writes new versions of the buckets
+it touches, and all others keep their files.  Paths go through Hadoop's FileSystem API so
 the same code works on local disk, HDFS or an object store.
 """
 
@@ -13,17 +15,26 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 _VERSION_RE = re.compile(r"^v=(\d+)$")
 _BATCH_RE = re.compile(r"^batch=(\d+)$")
+_BUCKET_RE = re.compile(r"^bucket=(\d+)$")
 COMMITS = "_commits"
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
+    """Tables under ``root``.
+
+    ``buckets`` is how many buckets of students the tables that are updated
+    have: one should fit a few tasks.  It must stay the same as long as the
+    tables are kept.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
     @classmethod
     def fresh(cls, spark: SparkSession, parent: str, prefix: str = "run") -> "TableStore":
@@ -68,13 +79,13 @@ class TableStore:
     def commit(self, version: int) -> None:
         self.write_version(COMMITS, self.spark.range(1), version)
 
+    def _committed(self, at_most: int | None) -> set[int] | None:
+        """Steps whose writes count, ``at_most`` itself included: a step reads what it has written. None: all do."""
+        return {*self.versions(COMMITS), at_most} if self.exists(f"{self.root}/{COMMITS}") else None
+
     def _readable(self, numbers: list[int], at_most: int | None) -> list[int]:
-        """Committed writes up to ``at_most``, and ``at_most`` itself: a step reads what it has written."""
-        numbers = [n for n in numbers if at_most is None or n <= at_most]
-        if not self.exists(f"{self.root}/{COMMITS}"):
-            return numbers
-        done = {*self.versions(COMMITS), at_most}
-        return [n for n in numbers if n in done]
+        done = self._committed(at_most)
+        return [n for n in numbers if (at_most is None or n <= at_most) and (done is None or n in done)]
 
     def latest_version(self, name: str, at_most: int | None = None) -> int | None:
         vs = self._readable(self.versions(name), at_most)
@@ -88,7 +99,10 @@ class TableStore:
 
     def read(self, name: str, schema=None, version: int | None = None,
              at_most: int | None = None) -> DataFrame | None:
-        """Newest complete version of ``name`` (or the one asked for); None if absent."""
+        """Newest complete version of ``name`` (or the one asked for), or of each of its buckets; None if absent."""
+        if version is None and (paths := self.bucket_paths(name, at_most)):
+            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+            return reader.parquet(*paths.values())
         v = version if version is not None else self.latest_version(name, at_most)
         if v is None:
             return None
@@ -97,6 +111,46 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(f"{self.root}/{name}/v={v}")
 
+    # -- tables dealt into buckets of students -----------------------------------
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col("student_number").cast("bigint")), F.lit(self.buckets)).cast("int")
+
+    def _touched(self, name: str, students: DataFrame, at_most: int) -> list[str]:
+        """The folders that may hold rows of ``students``."""
+        paths = self.bucket_paths(name, at_most)
+        return [paths[b] for b, in students.select(self._bucket()).distinct().collect() if b in paths] if paths else []
+
+    def bucket_paths(self, name: str, at_most: int | None = None) -> dict[int, str]:
+        """The folder with the newest committed rows of each bucket."""
+        done = self._committed(at_most)
+        paths = {}
+        for child in self._children(f"{self.root}/{name}"):
+            if found := _BUCKET_RE.match(child):
+                versions = [int(m.group(1)) for c in self._children(f"{self.root}/{name}/{child}") if (m := _VERSION_RE.match(c))]
+                versions = [v for v in versions if (at_most is None or v <= at_most) and (done is None or v in done)]
+                if versions:
+                    paths[int(found.group(1))] = f"{self.root}/{name}/{child}/v={max(versions)}"
+        return paths
+
+    def read_students(self, name: str, students: DataFrame, at_most: int | None) -> DataFrame | None:
+        """The rows of ``students``, from the buckets that hold them; None if there are no such buckets yet."""
+        own = [] if at_most is None else self._touched(name, students, at_most)
+        return self.spark.read.parquet(*own).join(students, "student_number", "left_semi") if own else None
+
+    def replace_students(self, name: str, rows: DataFrame, students: DataFrame, version: int, previous: int | None) -> None:
+        """Put ``rows`` in the place of all that step ``previous`` left of ``students`` (distinct student numbers).
+
+        Only the buckets of these students are written, each as a version of
+        its own, so a step that is repeated or never committed harms nothing.
+        """
+        touched = [] if previous is None else self._touched(name, students, previous)
+        if touched:
+            others = self.spark.read.parquet(*touched).join(students, "student_number", "left_anti")
+            rows = others.unionByName(rows)
+        (rows.withColumn("bucket", self._bucket()).withColumn("v", F.lit(version)).hint("rebalance", "bucket")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "v")
+         .parquet(f"{self.root}/{name}"))
+
     # -- append-only logs ----------------------------------------------------
     def append(self, name: str, df: DataFrame, batch_id: int) -> str:
         """Write one batch of an append-only table; a retry replaces the same batch."""

@@ -2,8 +2,9 @@
 
 Append-only tables (the versioned record, write-once tables, logs) gain one
 batch directory per step; upserted tables (load state, medallion layers) are
-rewritten as a new version.  Either way a retried step replaces only its own
-output, so every load is applied exactly once.
+dealt into buckets of students, of which a step writes only those it touches.
+Either way a retried step replaces only its own output, so every load is
+applied exactly once.
 """
 
 from __future__ import annotations
@@ -43,11 +44,17 @@ def _log(store: TableStore, name: str, schema, prev: int | None) -> DataFrame:
     return store.read_log(name, schema, at_most=prev)
 
 
-def _version(store: TableStore, name: str, schema, prev: int | None, initial: DataFrame | None = None):
-    df = store.read(name, schema=schema, at_most=prev) if prev is not None else None
-    if df is None:
-        df = initial if initial is not None else store.spark.createDataFrame([], schema)
-    return df
+def _upsert_state(store: TableStore, ready: DataFrame, accounts: DataFrame, version: int, prev: int | None) -> None:
+    """Bring the load state of the students in ``ready`` up to date; the first step stores all accounts."""
+    students = ready.select("student_number").distinct()
+    if prev is None or not store.bucket_paths(STATE, prev):
+        before = accounts
+        everyone = accounts.select("student_number").union(students).distinct()
+    else:
+        before = store.read_students(STATE, students, prev)
+        before = store.spark.createDataFrame([], schemas.ACCOUNT_STATE) if before is None else before
+        everyone = students
+    store.replace_students(STATE, state.load_state_upsert(before, ready), everyone, version, prev)
 
 
 # -- load state ------------------------------------------------------------------
@@ -56,8 +63,7 @@ def load_state_step(accounts: DataFrame):
     def step(ready: DataFrame, store: TableStore, version: int, prev: int | None) -> None:
         if ready.isEmpty():
             return
-        before = _version(store, STATE, schemas.ACCOUNT_STATE, prev, accounts)
-        store.write_version(STATE, state.load_state_upsert(before, ready), version)
+        _upsert_state(store, ready, accounts, version, prev)
     return step
 
 
@@ -93,8 +99,7 @@ def inverted_step(accounts: DataFrame):
         old_hist = _log(store, HISTORY, built.schema, prev)
         hkey = ["student_number", "school_year"]
         store.append(HISTORY, built.join(old_hist.select(*hkey), hkey, "left_anti"), version)
-        before = _version(store, STATE, schemas.ACCOUNT_STATE, prev, accounts)
-        store.write_version(STATE, state.load_state_upsert(before, ready), version)
+        _upsert_state(store, ready, accounts, version, prev)
     return step
 
 
@@ -130,12 +135,19 @@ def audit_step(accounts: DataFrame, rows: DataFrame, payloads: DataFrame, calend
 
 # -- medallion layers ------------------------------------------------------------------
 
-def _replace(store: TableStore, name: str, new: DataFrame, touched: DataFrame, version: int, prev: int | None) -> None:
-    """Write ``name`` anew with the rows of the ``touched`` students replaced."""
-    old = store.read(name, at_most=prev) if prev is not None else None
-    if old is not None:
-        new = old.join(touched, "student_number", "left_anti").unionByName(new)
-    store.write_version(name, new, version)
+def layers(record: DataFrame, terms: DataFrame) -> dict[str, DataFrame]:
+    """The layers above the record as a transform after every load leaves them; ``terms`` is every state of its term facts."""
+    return {SILVER: H.subject_history(V.current_versions(record)), FACTS: by_load.stored_terms(terms),
+            YEARS: by_load.stored_years(terms, record)}
+
+
+def write_layers(store: TableStore, record: DataFrame, students: DataFrame, version: int, prev: int | None) -> DataFrame:
+    """Replace the layers' rows of ``students``, whose whole record is given; returns every state of their term facts."""
+    store.write_version(TERM_VERSIONS, by_load.term_versions(record), version)
+    terms = store.read(TERM_VERSIONS, version=version)
+    for name, rows in layers(record, terms).items():
+        store.replace_students(name, rows, students, version, prev)
+    return terms
 
 
 def standard_step():
@@ -148,11 +160,7 @@ def standard_step():
         touched = ready.select("student_number").distinct()
         record = (store.read_log(RECORD, V.VERSION_SCHEMA, at_most=version)
                   .join(touched, "student_number", "left_semi"))
-        store.write_version(TERM_VERSIONS, by_load.term_versions(record), version)
-        terms = store.read(TERM_VERSIONS, version=version)
-        _replace(store, SILVER, H.subject_history(V.current_versions(record)), touched, version, prev)
-        _replace(store, FACTS, by_load.stored_terms(terms), touched, version, prev)
-        _replace(store, YEARS, by_load.stored_years(terms, record), touched, version, prev)
+        write_layers(store, record, touched, version, prev)
     return step
 
 
