@@ -61,3 +61,16 @@ def test_breadth_suits_vectors_of_other_shards(monkeypatch):
                       "copies": np.ones(400, np.int64), "embedding": pa.array(list(vectors))})
     built = near._build(shard, shard.slice(0, 0), 0.9, 0.995)
     assert pickle.loads(built["graph"][0].as_py())[-1] == 128
+
+
+def test_links_of_dense_groups_equal_brute_force(spark):
+    draw = np.random.default_rng(3)
+    centres = draw.normal(size=(40, 24))
+    vectors = np.concatenate([centres[0] + 0.12 * draw.normal(size=(700, 24)),  # one large group of near copies
+                              np.repeat(centres, 8, 0) + 0.25 * draw.normal(size=(320, 24)), draw.normal(size=(500, 24))])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.9
+    want = linked.sum(1) - 1
+    df = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id int, embedding array<double>")
+    got = np.array([r.n_links for r in sorted(near_vectors(df).collect())])
+    assert want.max() > 600 and (got <= want).all() and got.sum() >= 0.99 * want.sum()

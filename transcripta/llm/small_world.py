@@ -140,22 +140,38 @@ class SmallWorld:
     def search(self, queries: np.ndarray, least: float, breadth: int) -> tuple[np.ndarray, np.ndarray]:
         """(query, point) pairs of cosine ``least`` or more.
 
-        Where a query's whole beam is that near, more may lie beyond it: such
-        queries search again with twice the breadth.
+        The beam finds the first of them; from there the search spreads to
+        linked points that are as near, so a query in a dense group costs in
+        proportion to what it finds.
         """
-        out_query, out_point = [], []
-        left = np.arange(len(queries))
-        while len(left):
-            wider = []
-            size = max(1, min(512, (1 << 25) // len(self.vectors), (1 << 21) // breadth))
-            for low in range(0, len(left), size):
-                part = left[low : low + size]
-                near = self._descend(queries[part], len(self.layers) - 1, 0)
-                ids, score = self._beam(queries[part], near, 0, breadth)
-                full = (score[:, -1] >= least) & (breadth < len(self.vectors))
-                wider.append(part[full])
-                row, column = np.nonzero((score >= least) & ~full[:, None])
-                out_query.append(part[row])
-                out_point.append(ids[row, column])
-            left, breadth = np.concatenate(wider), min(2 * breadth, len(self.vectors))
-        return np.concatenate(out_query), np.concatenate(out_point)
+        found = []
+        size = max(1, min(512, (1 << 25) // len(self.vectors), (1 << 21) // breadth))
+        for low in range(0, len(queries), size):
+            part = queries[low : low + size]
+            near = self._descend(part, len(self.layers) - 1, 0)
+            ids, score = self._beam(part, near, 0, min(breadth, len(self.vectors)))
+            row, column = np.nonzero(score >= least)
+            found += [(rows + low, points) for rows, points in self._spread(part, row, ids[row, column], least)]
+        query, point = (np.concatenate([f[side] for f in found]) for side in (0, 1))
+        return query, point
+
+    def _spread(self, queries: np.ndarray, row: np.ndarray, point: np.ndarray, least: float) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The given (row of ``queries``, point) pairs and all that links lead to from them through points as near."""
+        links, width = self.layers[0], len(self.vectors) + 1
+        seen = np.zeros((len(queries), width), bool)  # the last column stands for NONE
+        seen[:, NONE] = True
+        seen[row, point] = True
+        found, step = [(row, point)], 1 << 15
+        while len(row):
+            further = []
+            for low in range(0, len(row), step):
+                near = links[point[low : low + step]]
+                rows, points = np.repeat(row[low : low + step], near.shape[1]), near.ravel()
+                fresh = ~seen[rows, points]
+                rows, points = np.divmod(np.unique(rows[fresh] * width + points[fresh]), width)
+                seen[rows, points] = True
+                near = np.einsum("ij,ij->i", self.vectors[points], queries[rows]) >= least
+                further.append((rows[near], points[near]))
+            row, point = (np.concatenate([f[side] for f in further]) for side in (0, 1))
+            found.append((row, point))
+        return found
