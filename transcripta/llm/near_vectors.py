@@ -60,7 +60,7 @@ def _build(group: pa.Table, others: pa.Table, cosine: float, recall: float) -> p
     unit = _unit(_matrix(group["embedding"], dims))
     graph = SmallWorld(unit)
     some = unit[np.linspace(0, len(unit) - 1, min(len(unit), AUDITED)).astype(int)]
-    breadth = _breadth(graph, _near(some, cosine), cosine - _MARGIN, recall, 32)
+    breadth = _breadth(graph, _near(some, cosine), cosine - _MARGIN, recall, 16)
     if others.num_rows:
         breadth = _breadth(graph, _unit(_matrix(others["embedding"], dims)), cosine - _MARGIN, recall, breadth)
     blob = pickle.dumps((vars(graph), unit, group["id"].to_numpy(), group["copies"].to_numpy(), breadth))
