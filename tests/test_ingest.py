@@ -86,7 +86,8 @@ def test_bodies_are_whole_json_with_a_string_list(spark):
     cases = {
         '{"list":"x"}\n': "ok", '{"list":"x"}': "ok", "[1]": "no_list", "{'list':'x'}": "failed", '{"list":"x"}}': "failed",
         '{"list":"x"} {"a":1}': "failed", '{"list":5}': "no_list", '{"list":{"a":1}}': "no_list", '{"list":null}': "no_list",
-        '{"list":"x"': "failed", "": "failed", "<html>": "failed",
+        '{"list":"x"': "failed", "": "failed", "<html>": "failed", '{"list":"x"},"z":1': "failed", '1,"body":{"list":"x"}': "failed",
+        "1,2": "failed", '{"list":"x"},{"list":"y"}': "failed",
     }
     from transcripta.operators.ingest import decode_payloads
 
@@ -116,6 +117,21 @@ def test_character_references(spark):
     assert rows[0].headers == ["\u00c9t\u00e9"]
 
 
+def test_rows_of_irregular_pages(spark):
+    # Pages made up for the test: end tags left out, rows in comments, signs of markup in attributes and texts.
+    pages = {
+        "<table><tr><th>A<th>B<tr><td>1<td>2<tr><td>3</td><td>4</table><p>x</p>": (["A", "B"], [[], ["1", "2"], ["3", "4"]]),
+        "<table><!-- <tr><td>no</td></tr> --><tr><td>1</td></tr></table>": ([], [["1"]]),
+        """<table><tr><td title="a>b">q</td><td title='</td>'>r</td></tr></table>""": ([], [["q", "r"]]),
+        "<table><tbody><tr><td>1 < 2 <b>or</b></td><track></tr></tbody></table>": ([], [["1 < 2or"]]),
+        "<table><TR\n><TD\tid=x>5\"</TD></TR></table>": ([], [['5"']]),
+    }
+    got = {}
+    for r in sorted(I.payload_table_rows(_pages(spark, pages)).collect(), key=lambda r: r.row_index):
+        got.setdefault(r.payload_id, (r.headers, []))[1].append(r.cells)
+    assert got == dict(enumerate(pages.values()))
+
+
 def test_program_is_the_whole_text_of_the_first_box(spark):
     # Pages made up for the test.
     pages = {
@@ -123,7 +139,9 @@ def test_program_is_the_whole_text_of_the_first_box(spark):
         '<input class="form-control"><p class="form-control">Bachelor of Arts</p>': "Bachelor",
         '<p class="big form-control">Dipl&ocirc;me</p>': "BachelorDipl\u00f4me",
         '<P class="form-control"><pre>Bachelor A</pre></P> B': "Bachelor A",
-        '<p class="form-controls">Bachelor</p>': None,
+        '<p class="form-controls">Bachelor</p>': None, "<div class=form-control>Bachelor B</div>": "Bachelor B",
+        "<div class=form-controls>Bachelor</div>": None,
+        '<!-- <p class="form-control">Bachelor X</p> --><p class="form-control">Bachelor Y</p>': "Bachelor Y",
     }
     calendar = spark.createDataFrame([("t", 1)], "term string, term_code int")
     got = {r.request_id: r.program for r in I.payload_programs(_pages(spark, pages), calendar).collect()}

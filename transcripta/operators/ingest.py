@@ -17,16 +17,15 @@ from transcripta.functions import text as X
 
 DATA_ROW_WIDTH = 8
 
-# The body stands inside an object whose last field shows that the whole of it was read.
-_JSON_SCHEMA = "struct<body:variant,end:boolean,_corrupt_record:string>"
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE",
-                 "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_TR = r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"
-_TH = r"(?is)<th\b[^>]*>(.*?)</th\s*>"
-_TD = r"(?is)<td\b[^>]*>(.*?)</td\s*>"
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# An element ends at its end tag or, where that is left out, at the next tag that can't stand inside it.
+_TABLE_END = r"/t(?:able|head|body|foot)[\s/>]"
+_TR = rf"(?is)<tr(?=[\s/>]){X.ATTRIBUTES}>([^<]*+(?:<(?!/?tr[\s/>]|{_TABLE_END})[^<]*+)*+)"
+_TH = rf"(?is)<th(?=[\s/>]){X.ATTRIBUTES}>([^<]*+(?:<(?!/?t[dhr][\s/>]|{_TABLE_END})[^<]*+)*+)"
+_TD = rf"(?is)<td(?=[\s/>]){X.ATTRIBUTES}>([^<]*+(?:<(?!/?t[dh][\s/>])[^<]*+)*+)"
 # First element whose class attribute holds the token form-control: its name (1) and all that follows its tag (3).
-_PROGRAM_BOX = (r"(?is)<([a-z][a-z0-9]*)\b[^>]*?\sclass\s*=\s*([\"'])(?:[^\"']*\s)?form-control"
-                r"(?:\s[^\"']*)?\2[^>]*>(.*)")
+_PROGRAM_BOX = (r"(?is)<([a-z][a-z0-9]*)\b[^>]*?\sclass\s*=\s*(?:([\"'])(?:[^\"']*\s)?form-control"
+                r"(?:\s[^\"']*)?\2|form-control(?=[\s>]))[^>]*>(.*)")
 # Elements that never have content.
 _VOID = ["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"]
 _ORDINAL = r"^[0-9]+\.$"
@@ -49,15 +48,18 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
     """Classify each body: ``status`` is 'failed' (NULL or not valid JSON),
     'no_list' (valid JSON without a string ``list``) or 'ok' with ``html`` set.
 
+    A body is read as the first of two elements of an array.  If anything
+    stands before or behind it, the array is broken or has more elements.
+
     Bodies are dealt by load before they are decoded: one compressed row group
     of pages is a single scan task, and later steps work per load anyway.
     """
-    j = F.from_json(F.concat(F.lit('{"body":'), "payload", F.lit(',"end":true}')), _JSON_SCHEMA, _JSON_OPTIONS)
+    j = F.from_json(F.concat(F.lit("["), "payload", F.lit(",true]")), "array<variant>", _JSON_OPTIONS)
     d = payloads.repartition("request_id").select(*PAYLOAD_KEYS, "payload", j.alias("_j"))
-    valid = (F.col("payload").isNotNull() & F.col("_j._corrupt_record").isNull()
-             & F.coalesce(F.col("_j.end"), F.lit(False)))
-    field = F.try_variant_get("_j.body", "$.list", "variant")
-    html = F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get("_j.body", "$.list", "string"))
+    valid = F.coalesce(F.size("_j") == 2, F.lit(False))
+    body = F.get("_j", F.lit(0))
+    field = F.try_variant_get(body, "$.list", "variant")
+    html = F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(body, "$.list", "string"))
     status = (F.when(~valid, "failed")
               .when(html.isNull(), "no_list")
               .otherwise("ok"))
@@ -100,7 +102,7 @@ def payload_table_rows(html_rows: DataFrame) -> DataFrame:
     cells of every row.  Later steps only read attributes, so Catalyst cannot
     inline (and repeat) the regular expressions into each use.
     """
-    ok = html_rows.filter(~F.col("failed")).select(*PAYLOAD_KEYS, X.decode_page(F.col("html")).alias("page"))
+    ok = html_rows.filter(~F.col("failed")).select(*PAYLOAD_KEYS, X.decode_page(X.without_comments(F.col("html"))).alias("page"))
     headers = F.transform(F.regexp_extract_all(F.col("page"), _re(_TH), F.lit(1)),
                           lambda th: X.strip_ws(X.plain_text(th)))
     tight = X.tighten_markup(F.col("page"))
@@ -165,7 +167,8 @@ def payload_terms(payloads: DataFrame, calendar: DataFrame) -> DataFrame:
 def payload_programs(html_rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each load's program from the program box of its oldest calendar-matched page."""
     cal = calendar.select("term", "term_code")
-    cands = (html_rows.filter(~F.col("failed") & F.col("html").rlike(_PROGRAM_BOX))
+    cands = (html_rows.withColumn("html", X.without_comments(F.col("html")))
+             .filter(~F.col("failed") & F.col("html").rlike(_PROGRAM_BOX))
              .join(cal, "term")
              .select("request_id", "student_number", "payload_id", "term_code",
                      F.lower(F.regexp_extract("html", _PROGRAM_BOX, 1)).alias("name"),
