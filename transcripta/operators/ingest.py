@@ -247,10 +247,10 @@ def payload_load_quality(payloads: DataFrame, calendar: DataFrame) -> DataFrame:
                         F.count(F.when(F.col("status") == "failed", 1)).alias("failed"),
                         F.count(F.when(F.col("status") == "no_list", 1)).alias("without_list"),
                         F.count(F.when(~F.col("matched"), 1)).alias("unknown_terms")))
-    staged, rejects, _ = ingest(payloads, calendar)
-    s = staged.groupBy("request_id").agg(F.count(F.lit(1)).alias("staged_rows"))
-    r = rejects.groupBy("request_id").agg(F.count(F.lit(1)).alias("rejected_rows"))
-    return (per_payload.join(s, "request_id", "left").join(r, "request_id", "left")
+    rows = (typed_rows(graded_of(html_of(d)), calendar).groupBy("request_id")
+            .agg(F.count_if(F.col("reason").isNull()).alias("staged_rows"),
+                 F.count_if(F.col("reason").isNotNull()).alias("rejected_rows")))
+    return (per_payload.join(rows, "request_id", "left")
             .select("request_id", "student_number", "payloads", "failed", "without_list", "unknown_terms",
                     F.coalesce(F.col("staged_rows"), F.lit(0)).cast("long").alias("staged_rows"),
                     F.coalesce(F.col("rejected_rows"), F.lit(0)).cast("long").alias("rejected_rows")))
