@@ -30,6 +30,7 @@ CASES = [
     (portal.request_user_category, portal_sql.REQUEST_USER_CATEGORY_SQL),
     (portal.delta_fetch_plan, portal_sql.DELTA_FETCH_PLAN_SQL),
     (portal.delta_fetch_plan_refresh, portal_sql.DELTA_FETCH_PLAN_REFRESH_SQL),
+    (portal.portal_pages_saved, portal_sql.PORTAL_PAGES_SAVED_SQL),
     (portal.session_audit_log, portal_sql.SESSION_AUDIT_LOG_SQL),
     (payloads.payload_terms, portal_sql.PAYLOAD_TERMS_SQL),
 ]

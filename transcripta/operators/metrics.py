@@ -111,8 +111,15 @@ def honors_by_program_term(rows: DataFrame) -> DataFrame:
 
 
 def cohort_term_summary(rows: DataFrame) -> DataFrame:
-    """Per entry cohort and term: students, graded students, mean average, honors counts."""
-    honors = term_honors(rows)
+    """Per entry cohort and term: students, graded students, mean average, honors counts.
+
+    A term in which no row has both units and a grade has no average and
+    doesn't lower the mean.
+    """
+    figures = with_average(latest_term_figures(rows, attrs=()), "s_eq", "u")
+    honors = figures.select(
+        "student_number", "term_code", G.honors_label(F.col("gwa_t")).alias("academic_honors"),
+        F.when(F.col("s_eq").isNotNull(), F.col("general_weighted_average")).alias("general_weighted_average"))
     first = L.student_first_year(rows)
     j = honors.join(first, "student_number")
     return (j.groupBy("first_year", "term_code")

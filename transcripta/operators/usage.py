@@ -1,4 +1,4 @@
-"""Portal usage: monthly active students and login latency quantiles."""
+"""Portal usage: monthly active students, login latency quantiles, and pages saved by fetching missing terms only."""
 
 from __future__ import annotations
 
@@ -37,3 +37,18 @@ def portal_latency_quantiles(requests: DataFrame, accuracy: int = 10000) -> Data
             .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("month", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99")))
+
+
+def portal_pages_saved(requests: DataFrame, plan: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Pages per month if every term is fetched each time, and by ``plan`` (a row for each request), for successful requests."""
+    ok = requests.where("portal_error IS NULL").select("request_id", _month().alias("month"))
+    terms = calendar.agg(F.count("*").alias("terms"))  # one row
+    per_month = (ok.join(plan.select("request_id", "user_category", "terms_to_fetch"), "request_id")
+                 .groupBy("month").agg(
+                     F.count("*").alias("requests"),
+                     F.sum(F.coalesce(F.array_size("terms_to_fetch"), F.lit(0))).alias("delta_pages"),
+                     F.count_if(F.col("user_category") == "CACHED_USER").alias("cached_requests")))
+    full = F.col("requests") * F.col("terms")
+    return per_month.crossJoin(F.broadcast(terms)).select(
+        "month", "requests", full.alias("full_pages"), "delta_pages", "cached_requests",
+        (1 - F.try_divide(F.col("delta_pages").cast("double"), full)).alias("saved_share"))

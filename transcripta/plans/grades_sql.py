@@ -76,8 +76,8 @@ FROM g GROUP BY ALL
 
 COHORT_TERM_SUMMARY_SQL = _LATEST_TERMS + f""",
 fy AS (SELECT student_number, min(school_year) AS first_year FROM grade_rows GROUP BY student_number)
-SELECT first_year, term_code, count(*) AS students, count(t_eq) AS graded,
-       avg(t_eq / 1000.0) AS mean_gwa,
+SELECT first_year, term_code, count(*) AS students, count(t_eq) FILTER (WHERE s_eq IS NOT NULL) AS graded,
+       avg(t_eq / 1000.0) FILTER (WHERE s_eq IS NOT NULL) AS mean_gwa,
        count(*) FILTER (WHERE {_HONORS.format(t='t_eq')} = 'President''s lister') AS presidents,
        count(*) FILTER (WHERE {_HONORS.format(t='t_eq')} = 'Dean''s lister') AS deans
 FROM g JOIN fy USING (student_number) GROUP BY first_year, term_code

@@ -38,6 +38,12 @@ def delta_fetch_plan_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", "student_number", "user_category", "high_water_term", "terms_to_fetch")
 
 
+def portal_pages_saved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Portal pages per month when every term is requested each time, versus only the missing ones."""
+    requests, calendar = _t(spark, data_dir, "portal_requests", "term_calendar")
+    return usage.portal_pages_saved(requests, delta_fetch_plan(spark, data_dir), calendar)
+
+
 def session_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One audit row per portal request, appended to the session audit table."""
     req, acc, rows, pay, cal = _t(spark, data_dir, "portal_requests", "account_state", "grade_rows",

@@ -132,6 +132,16 @@ DELTA_FETCH_PLAN_SQL = (_PLAN.format(hole_rule="c.term_code > h.high_water_term"
 
 DELTA_FETCH_PLAN_REFRESH_SQL = (_PLAN.format(hole_rule="TRUE") + _PLAN_SELECT.format(cached="FALSE"))
 
+PORTAL_PAGES_SAVED_SQL = "WITH plan AS (" + DELTA_FETCH_PLAN_SQL + """),
+per AS (
+  SELECT strftime(r.requested_at, '%Y-%m') AS month, count(*) AS requests,
+         count(*) * (SELECT count(*) FROM term_calendar) AS full_pages,
+         CAST(sum(coalesce(len(p.terms_to_fetch), 0)) AS BIGINT) AS delta_pages,
+         count(*) FILTER (WHERE p.user_category = 'CACHED_USER') AS cached_requests
+  FROM portal_requests r JOIN plan p USING (request_id) WHERE r.portal_error IS NULL GROUP BY 1)
+SELECT *, 1 - delta_pages / nullif(full_pages, 0) AS saved_share FROM per
+"""
+
 SESSION_AUDIT_LOG_SQL = "WITH plan AS (" + DELTA_FETCH_PLAN_SQL + """),
 landed2 AS (
   SELECT request_id, term_code FROM grade_rows
