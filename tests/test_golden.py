@@ -183,3 +183,12 @@ def test_renumbered_subjects_match_literal_replay(spark):
         got = sorted(key(r.asDict()) for r in V.bronze_versions(df, by_term).collect())
         exp = sorted(key(r) for r in B.bronze(rows, by_term))
         assert got == exp
+
+
+def test_merges_of_sources_that_repeat_a_key(spark):
+    target = spark.createDataFrame([(1, "old")], "key int, v string")
+    source = spark.createDataFrame([(1, "a"), (2, "c"), (2, "b"), (2, "b")], "key int, v string")
+    assert sorted(map(tuple, merge.insert_if_absent(target, source, ["key"]).collect())) == [(1, "old"), (2, "b")]
+    for merged in (merge.upsert(target, source, ["key"], ["v"]), merge.upsert_if_changed(target, source, ["key"], ["v"], ["v"])):
+        with pytest.raises(Exception, match=r"repeats the key \(key\): 2"):
+            merged.collect()
