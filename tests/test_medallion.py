@@ -50,6 +50,15 @@ def test_term_facts(spark_record, layers):
     assert _c(got, cols) == _c(layers[2], cols)
 
 
+def test_term_facts_without_arrays_are_those_of_the_unnested_history(spark_record):
+    cur = V.current_versions(spark_record)
+    nested = H.term_facts(H.current_term_subjects(H.subject_history(cur)), spark_record)
+    plain = H.current_term_facts(spark_record)
+    assert plain.columns == nested.columns
+    assert _c(plain.collect(), plain.columns) == _c(nested.collect(), plain.columns)
+    assert "collect_list" not in plain._jdf.queryExecution().executedPlan().toString()
+
+
 def test_year_summary(spark_record, layers):
     cur = V.current_versions(spark_record)
     facts = H.term_facts(H.current_term_subjects(H.subject_history(cur)), spark_record)

@@ -9,7 +9,7 @@ into one row before it has to.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from transcripta import schemas
 from transcripta.functions import grades as G
@@ -19,6 +19,18 @@ from transcripta.operators import versioning as V
 STANDARD_YEARS = (2022, 2026)
 
 
+def ordered_subject() -> Column:
+    """A record row as an array element (``e``), behind the fields that arrays are sorted by."""
+    return F.struct(
+        F.col("term_code").alias("k_term"), F.col("subject_number").alias("k_subject"),
+        F.col("code").alias("k_code"), F.col("equivalent_grade").alias("k_grade"),
+        F.col("entry_number").alias("k_entry"),
+        F.struct(
+            F.col("academic_level").alias("year_level"), "semester", "school_year", "subject_number",
+            "code", "descriptive", G.grade_decimal2(F.col("equivalent_grade")).alias("equivalent_grade"),
+            "units", "remarks", "term_code", "entry_number").alias("e"))
+
+
 def subject_history(current: DataFrame, years=STANDARD_YEARS) -> DataFrame:
     """Cumulative subject arrays per (student, year_level, semester, school_year).
 
@@ -28,16 +40,8 @@ def subject_history(current: DataFrame, years=STANDARD_YEARS) -> DataFrame:
     """
     lo, hi = years
     rows = current.filter(F.col("school_year").between(lo, hi))
-    sort_key = F.struct(
-        F.col("term_code").alias("k_term"), F.col("subject_number").alias("k_subject"),
-        F.col("code").alias("k_code"), F.col("equivalent_grade").alias("k_grade"),
-        F.col("entry_number").alias("k_entry"),
-        F.struct(
-            F.col("academic_level").alias("year_level"), "semester", "school_year", "subject_number",
-            "code", "descriptive", G.grade_decimal2(F.col("equivalent_grade")).alias("equivalent_grade"),
-            "units", "remarks", "term_code", "entry_number").alias("e"))
     per_term = (rows.groupBy("student_number", "term_code")
-                .agg(F.sort_array(F.collect_list(sort_key)).alias("items"))
+                .agg(F.sort_array(F.collect_list(ordered_subject())).alias("items"))
                 .withColumn("items", F.transform("items", lambda x: x["e"])))
     running = (Window.partitionBy("student_number").orderBy("term_code")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -74,8 +78,31 @@ def term_facts(subjects: DataFrame, record: DataFrame) -> DataFrame:
     """
     s = subjects.filter(F.col("code").isNotNull())
     top = s.groupBy("student_number", "code").agg(F.max("entry_number").alias("entry_number"))
-    s = s.join(top, ["student_number", "code", "entry_number"], "left_semi")
-    sums = (s.groupBy("student_number", "term_code")
+    return _averages(s.join(top, ["student_number", "code", "entry_number"], "left_semi"), record)
+
+
+def current_term_facts(record: DataFrame, years=STANDARD_YEARS) -> DataFrame:
+    """``term_facts`` of a fresh history of the whole record, without building its arrays.
+
+    Each snapshot of a level and semester shows the subjects of its own and all
+    earlier terms with that level and semester, so a subject counts once for
+    every such snapshot from its term on.
+    """
+    rows = V.current_versions(record).filter(F.col("school_year").between(*years) & F.col("academic_level").isNotNull())
+    key = ["student_number", "academic_level", "semester", "term_code"]
+    from_here_on = (Window.partitionBy(*key[:3]).orderBy(F.desc("term_code"))
+                    .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    snapshots = (rows.select(*key, "school_year").distinct()
+                 .select(*key, F.count("*").over(from_here_on).alias("snapshots")).distinct())
+    shown = rows.join(snapshots, key).select(
+        "student_number", "term_code", G.grade_decimal2(F.col("equivalent_grade")).alias("equivalent_grade"),
+        (F.col("units") * F.col("snapshots")).alias("units"))
+    return _averages(shown, record)
+
+
+def _averages(subjects: DataFrame, record: DataFrame) -> DataFrame:
+    """Term facts of exactly these subjects."""
+    sums = (subjects.groupBy("student_number", "term_code")
             .agg(G.weighted_sum(F.col("equivalent_grade").cast("double"), F.col("units")).alias("w"),
                  G.units_sum(F.col("units")).alias("u")))
     attrs = (record.groupBy("student_number", "term_code")

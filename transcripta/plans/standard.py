@@ -86,7 +86,7 @@ def current_term_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _facts(record: DataFrame) -> DataFrame:
-    return H.term_facts(H.current_term_subjects(_history(record)), record)
+    return H.current_term_facts(record)
 
 
 def _record_and_facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -98,7 +98,7 @@ def _record_and_facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 
 def standard_term_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Term averages and honors from the nested history."""
+    """Term averages and honors as the nested history gives them."""
     return _facts(build_record(spark, data_dir))
 
 

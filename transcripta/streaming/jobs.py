@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from transcripta import schemas
-from transcripta.operators import by_load, delta, history as H, ingest as I, inverted as INV
+from transcripta.operators import by_load, delta, ingest as I, inverted as INV
 from transcripta.operators import state, versioning as V
 from transcripta.sources import TableStore
 from transcripta.sources.store import COMMITS
@@ -137,7 +137,7 @@ def audit_step(accounts: DataFrame, rows: DataFrame, payloads: DataFrame, calend
 
 def layers(record: DataFrame, terms: DataFrame) -> dict[str, DataFrame]:
     """The layers above the record as a transform after every load leaves them; ``terms`` is every state of its term facts."""
-    return {SILVER: H.subject_history(V.current_versions(record)), FACTS: by_load.stored_terms(terms),
+    return {SILVER: by_load.stored_history(record), FACTS: by_load.stored_terms(terms),
             YEARS: by_load.stored_years(terms, record)}
 
 
