@@ -15,6 +15,7 @@ from transcripta.llm.words import LOWER, WORD_BYTES, cut_words, hash_words, ragg
 
 SHARD = 12_000  # documents of one index, on average
 BLOCK = 64  # documents that share an upper bound
+_FIRST = 4  # blocks opened to find a score that others must reach
 QUERIES = 2_000  # queries of one task
 _TERMS = "doc_id bigint, length bigint, terms binary"
 
@@ -55,7 +56,7 @@ class ShardIndex:
     def __init__(self, packed: bytes, mean_length: float, k1: float, b: float):
         self.ids, lengths, words, each, self.docs, counts = pickle.loads(
             pa.decompress(memoryview(packed)[8:], int.from_bytes(packed[:8], "little"), "zstd"))
-        words, counts = np.repeat(words, each), counts.astype(float)
+        words, counts, self.docs = np.repeat(words, each), counts.astype(float), self.docs.astype(np.intp)
         self.weights = counts * (k1 + 1) / (counts + k1 * (1 - b + b * lengths[self.docs] / mean_length))
         block = self.docs // BLOCK
         new = np.ones(len(words), bool)
@@ -70,8 +71,8 @@ class ShardIndex:
     def top(self, words: np.ndarray, worth: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` best documents (of equal ones the smallest ids) and their scores.
 
-        Blocks are opened in order of their upper bounds, until no bound left
-        reaches the k-th best score.
+        The blocks of the highest upper bounds are opened first, and then those
+        whose bound reaches the k-th best score found in them.
         """
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         held = self.words[at] == words
@@ -80,24 +81,26 @@ class ShardIndex:
         entry, worth = ragged(self.first[at], lists), np.repeat(worth, lists)
         blocks = self.blocks[entry]
         bound = np.bincount(blocks, worth * self.most[entry], -(-len(self.ids) // BLOCK))
-        ids, scores, done, step = np.zeros(0, np.int64), np.zeros(0), np.zeros(len(bound), bool), 4
+        ids, scores, done = np.zeros(0, np.int64), np.zeros(0), np.zeros(len(bound), bool)
         while True:
             least = scores[k - 1] if len(scores) >= k else 0.0
             left = np.flatnonzero(~done & (bound > 0) & (bound >= least * (1 - 1e-9)))
             if not len(left):
                 return ids, scores
             chosen = np.zeros(len(bound), bool)
-            chosen[left[np.argsort(-bound[left])[:step]]] = True
-            opened = chosen[blocks]
+            chosen[left if done.any() else left[np.argsort(-bound[left])[:_FIRST]]] = True
+            opened = np.flatnonzero(chosen[blocks])
             counts = self.counts[entry[opened]]
             posting = ragged(self.starts[entry[opened]], counts)
             found = np.bincount(self.docs[posting], np.repeat(worth[opened], counts) * self.weights[posting], len(self.ids))
-            docs = np.flatnonzero(found)
+            docs = np.flatnonzero((found > 0) & (found >= least))
             ids, scores = np.concatenate([ids, self.ids[docs]]), np.concatenate([scores, found[docs]])
+            if len(scores) > k:
+                able = scores >= np.partition(scores, -k)[-k]
+                ids, scores = ids[able], scores[able]
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
             done |= chosen
-            step *= 4
 
 
 def _index(group: pa.Table) -> pa.Table:
