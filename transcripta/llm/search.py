@@ -16,6 +16,7 @@ from transcripta.llm.words import LOWER, WORD_BYTES, cut_words, hash_words, ragg
 SHARD = 12_000  # documents of one index, on average
 BLOCK = 64  # documents that share an upper bound
 _FIRST = 4  # blocks opened to find a score that others must reach
+_AT_ONCE = 64  # blocks opened together after that, which bounds what a long query holds in memory
 QUERIES = 2_000  # queries of one task
 _TERMS = "doc_id bigint, length bigint, terms binary"
 
@@ -54,25 +55,29 @@ class ShardIndex:
         return len(packed).to_bytes(8, "little") + pa.compress(packed, "zstd", asbytes=True)
 
     def __init__(self, packed: bytes, mean_length: float, k1: float, b: float):
-        self.ids, lengths, words, each, self.docs, counts = pickle.loads(
+        self.ids, lengths, self.words, each, self.docs, counts = pickle.loads(
             pa.decompress(memoryview(packed)[8:], int.from_bytes(packed[:8], "little"), "zstd"))
-        words, counts, self.docs = np.repeat(words, each), counts.astype(float), self.docs.astype(np.intp)
-        self.weights = counts * (k1 + 1) / (counts + k1 * (1 - b + b * lengths[self.docs] / mean_length))
+        damp = k1 * (1 - b + b * lengths / mean_length)
+        self.weights = damp[self.docs]
+        self.weights += counts
+        np.divide(counts, self.weights, out=self.weights)
+        self.weights *= k1 + 1
         block = self.docs // BLOCK
-        new = np.ones(len(words), bool)
-        new[1:] = (words[1:] != words[:-1]) | (block[1:] != block[:-1])
+        begins = np.cumsum(each) - each
+        new = np.zeros(len(block), bool)
+        new[begins] = True
+        new[1:] |= block[1:] != block[:-1]
         self.starts = np.flatnonzero(new)
-        self.counts = np.diff(np.append(self.starts, len(words)))
+        self.counts = np.diff(np.append(self.starts, len(block)))
         self.blocks = block[self.starts]
-        self.most = np.maximum.reduceat(self.weights, self.starts) if len(words) else np.zeros(0)
-        self.words, self.first = np.unique(words[self.starts], return_index=True)
-        self.first = np.append(self.first, len(self.starts))
+        self.most = np.maximum.reduceat(self.weights, self.starts) if len(block) else np.zeros(0)
+        self.first = np.append(np.searchsorted(self.starts, begins), len(self.starts))
 
     def top(self, words: np.ndarray, worth: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` best documents (of equal ones the smallest ids) and their scores.
 
-        The blocks of the highest upper bounds are opened first, and then those
-        whose bound reaches the k-th best score found in them.
+        Blocks are opened in order of their upper bounds, until no bound left
+        reaches the k-th best score.
         """
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         held = self.words[at] == words
@@ -88,7 +93,7 @@ class ShardIndex:
             if not len(left):
                 return ids, scores
             chosen = np.zeros(len(bound), bool)
-            chosen[left if done.any() else left[np.argsort(-bound[left])[:_FIRST]]] = True
+            chosen[left[np.argsort(-bound[left])[: _AT_ONCE if done.any() else _FIRST]]] = True
             opened = np.flatnonzero(chosen[blocks])
             counts = self.counts[entry[opened]]
             posting = ragged(self.starts[entry[opened]], counts)
