@@ -57,7 +57,7 @@ def test_changes_add_up_to_the_stored_rows(runs):
     changes = continued.load_changes(store)
     sums = changes.agg(*[F.sum(f"{c}_added") for c in ("record", "history", "facts", "years")]).first()
     history = store.read(jobs.SILVER).select("student_number", "year_level", "semester").distinct().count()
-    assert sums[0] == store.read(jobs.RECORD).count() and sums[1] >= history
+    assert sums[0] == store.read(jobs.RECORD).count() and sums[1] == history
     assert (sums[2], sums[3]) == (store.read(jobs.FACTS).count(), store.read(jobs.YEARS).count())
 
 
