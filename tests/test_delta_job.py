@@ -5,7 +5,7 @@ import random
 
 from transcripta import schemas
 from transcripta.operators import delta
-from transcripta.plans import pipelines
+from transcripta.plans import payloads, pipelines
 from transcripta.sources import read_table
 
 CALENDAR = [(f"t{c}", 1 + c % 2, 2020 + c // 2, c) for c in (1, 2, 3, 4)]
@@ -59,3 +59,12 @@ def test_reports_never_change_what_was_shown(spark, data_dir):
     for own in terms.values():
         held = [own[k] for k in sorted(own)]
         assert all(a <= b for a, b in zip(held, held[1:]))
+
+
+def test_fetched_pages_are_not_sent_to_the_driver(spark, tmp_path):
+    """However small their file is."""
+    spark.sql("SELECT id AS request_id, 'term' AS term FROM range(100)").write.parquet(f"{tmp_path}/pages")
+    pages = spark.read.parquet(f"{tmp_path}/pages")
+    kept = payloads.only_pages(pages, pages.where("request_id < 50"))
+    assert kept.count() == 50
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
