@@ -3,6 +3,7 @@
 from collections import Counter
 
 import duckdb
+import pandas as pd
 import pytest
 
 import brute_replay as B
@@ -46,3 +47,20 @@ def test_delta_variant(spark, data_dir, rows):
     hcols = ["student_number", "school_year", "year_level", "general_weighted_average", "cumulative_average",
              "semester_status", "student_stats", "academic_level"]
     assert _counter(h, hcols) == _counter(history, hcols)
+
+
+@pytest.mark.parametrize("by_code", [True, False])
+def test_replay_holds_no_more_than_a_load(by_code):
+    """A student's first versions come out before the last loads have been read."""
+    read = []
+
+    def batches():
+        for n in range(50):
+            read.append(n)
+            yield pd.DataFrame([(False, 1, pd.Timestamp(2024, 1, 1) + pd.Timedelta(days=n), n, 20231, 1, "MATH1", 1.0 + n % 2,
+                                 "", 1, None, "MATH1")], columns=V._FOLD_INPUT.names)
+
+    added = V._fold_partitions(False, by_code)(batches())
+    assert next(added)["entry_number"].tolist() == [1]
+    assert len(read) < 5
+    assert pd.concat(added)["entry_number"].tolist() == list(range(2, 51))
