@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from transcripta.llm import near_vectors as near
+from transcripta.llm import small_world
 from transcripta.llm.chats import CONTROLS, LEARNED, escape, format_chats, parse, render, unescape
 from transcripta.llm.near_vectors import near_vectors
 
@@ -74,3 +75,15 @@ def test_links_of_dense_groups_equal_brute_force(spark):
     df = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id int, embedding array<double>")
     got = np.array([r.n_links for r in sorted(near_vectors(df).collect())])
     assert want.max() > 600 and (got <= want).all() and got.sum() >= 0.99 * want.sum()
+
+
+def test_points_that_no_other_links_to_are_found():
+    """A beam of one finds a whole group, also the member to which all others dropped their links."""
+    angle = np.linspace(0, 0.2, 20)
+    vectors = np.stack([np.cos(angle), np.sin(angle)], 1)
+    graph = small_world.SmallWorld(vectors)
+    graph.layers[0][graph.layers[0] == 19] = small_world.NONE
+    graph.starts = np.array([0])
+    graph.first_back, graph.back = graph._back_links()
+    _, found = graph.search(vectors[:1].astype(np.float32), 0.9, 1)
+    assert sorted(found.tolist()) == list(range(20))
