@@ -36,3 +36,13 @@ def test_search_equals_scoring_every_document(spark, monkeypatch):
         best = sorted((i for i in scores if scores[i] > 0), key=lambda i: (-round(scores[i], 9), i))[:7]
         assert [i for i, _ in got.get(q, [])] == best
         assert [s for _, s in got.get(q, [])] == pytest.approx([scores[i] for i in best])
+
+
+def test_indexes_and_queries_are_not_copied_for_each_other(spark, monkeypatch, capsys):
+    monkeypatch.setattr(S, "SHARD", 20)
+    monkeypatch.setattr(S, "QUERIES", 10)
+    docs = spark.range(100).selectExpr("id doc_id", "concat('word', id % 7, ' w', id) text")
+    S.search(docs, docs.withColumnRenamed("doc_id", "query_id"), k=3).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert len(shuffles) == 2  # the indexes once, and what was found; the queries not at all
+    assert not any("block" in line for line in shuffles)
