@@ -5,9 +5,11 @@ from datetime import datetime
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 import brute_ingest
 import compare
+from transcripta.functions import text as X
 from transcripta.operators import delta, ingest as I
 from transcripta.sources import read_table
 
@@ -159,3 +161,15 @@ def test_fetch_plan_with_a_long_calendar(spark):
     payloads = spark.createDataFrame([], "request_id long, term string")
     plan = delta.fetch_plan(requests, accounts, rows, payloads, calendar).first()
     assert plan.terms_to_fetch == [t for t, code in terms if code > 1400]
+
+
+def test_pages_skip_the_passes_for_references_that_they_lack(spark, capsys):
+    # Made-up page texts: without references, with named ones only, and with numbers of every kind.
+    texts = ["<b>plain</b>", "Arts &amp; Letters &lt;b&gt; &eacute;", "&#38;&#x26;amp; &#060;i&#x3E; &#233; &#9999999; &apos;",
+             "a & b &#", None]
+    pages = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, html string")
+    decoded = pages.select("id", X.decode_page(F.col("html")).alias("page"))
+    got = [r.text for r in decoded.select("id", X.plain_text(F.col("page")).alias("text")).orderBy("id").collect()]
+    assert got == ["plain", "Arts & Letters <b> é", "&&amp; <i> é � '", "a & b &#", None]
+    decoded.explain()
+    assert "CASE WHEN Contains(" in capsys.readouterr().out
