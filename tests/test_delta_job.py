@@ -68,3 +68,20 @@ def test_fetched_pages_are_not_sent_to_the_driver(spark, tmp_path):
     kept = payloads.only_pages(pages, pages.where("request_id < 50"))
     assert kept.count() == 50
     assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_reports_send_no_table_to_the_driver(spark, capsys):
+    plan = spark.createDataFrame([(1, 7, "NEW_USER", None), (2, 7, "CACHED_USER", None)],
+                                 "request_id long, student_number long, user_category string, portal_error string")
+    requests = spark.sql("select id request_id, timestamp_seconds(id) requested_at from range(1, 3)")
+    metrics = spark.createDataFrame(
+        [(1, 7, 20231, 1, 1, 1.5, "x")], "request_id long, student_number long, term_code int, year_level int, "
+        "semester int, general_weighted_average double, academic_honors string")
+    detail = spark.createDataFrame(
+        [(1, 7, 20231, 1, "a", 1.5, 3, "Passed", 1, 1)], "request_id long, student_number long, term_code int, "
+        "subject_number int, descriptive string, equivalent_grade double, units int, remarks string, academic_level int, "
+        "semester int")
+    shown = delta.request_reports(plan, requests, metrics, detail)
+    assert sorted(r.request_id for r in shown.collect()) == [1, 2]
+    shown.explain()
+    assert "Broadcast" not in capsys.readouterr().out
