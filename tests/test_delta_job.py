@@ -3,8 +3,10 @@
 import datetime
 import random
 
+from pyspark.sql import functions as F
+
 from transcripta import schemas
-from transcripta.operators import delta
+from transcripta.operators import delta, loads, reconcile
 from transcripta.plans import payloads, pipelines
 from transcripta.sources import read_table
 
@@ -85,3 +87,21 @@ def test_reports_send_no_table_to_the_driver(spark, capsys):
     assert sorted(r.request_id for r in shown.collect()) == [1, 2]
     shown.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_comparing_terms_sends_no_table_to_the_driver(spark, tmp_path):
+    """However small their files are."""
+    spark.sql("SELECT id AS student_number, 1 AS term_code, 1 AS last_term, id AS request_id, now()::timestamp_ntz AS landed_at,"
+              " 1.5D AS general_weighted_average, 'none' AS academic_honors FROM range(50)").write.parquet(f"{tmp_path}/terms")
+    terms = spark.read.parquet(f"{tmp_path}/terms")
+    compared = reconcile.outdated_terms(loads.latest_load_per_term(terms), terms.where("student_number < 20"),
+                                        terms.withColumn("last_term", F.lit(0)))
+    assert {r.problem for r in compared.collect()} == {"missing"} and compared.count() == 30
+    assert "Broadcast" not in compared._jdf.queryExecution().executedPlan().toString()
+
+
+def test_outdated_terms_parse_each_page_once(spark, data_dir, monkeypatch):
+    parse, parsed = payloads.parse_pages, []
+    monkeypatch.setattr(payloads, "parse_pages", lambda *a, **k: (parsed.append(1), parse(*a, **k)))
+    pipelines.delta_outdated_terms(spark, data_dir)
+    assert len(parsed) == 1

@@ -112,7 +112,7 @@ def student_term_history(metrics: DataFrame, years=INVERTED_YEARS,
     w = (Window.partitionBy(*part).orderBy("school_year")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     out = (groups.withColumn("cumulative_average", F.avg("general_weighted_average").over(w))
-           .join(first, part))
+           .join(first.hint("merge"), part))
     status = F.when(F.size("student_stats") % 2 == 1, "On-going").otherwise("Finished")
     standing = M.inverted_standing(F.col("school_year") - F.col("first_year"))
     extra = [c for c in part if c != "student_number"]
@@ -135,7 +135,7 @@ def written_once_history(metrics: DataFrame, years=INVERTED_YEARS) -> DataFrame:
               .agg(F.min(L.load_key()).alias("snap_key"))
               .select("student_number", F.col("school_year").alias("snap_year"), "snap_key"))
     m = metrics.withColumn("_k", L.load_key())
-    snaps = (m.join(births, "student_number")
+    snaps = (m.join(births.hint("merge"), "student_number")
              .filter(F.col("_k") <= F.col("snap_key"))
              .drop("_k"))
     built = student_term_history(snaps, years, part=("student_number", "snap_year"))

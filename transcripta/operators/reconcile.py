@@ -39,14 +39,15 @@ def outdated_terms(current: DataFrame, stored: DataFrame, accounts: DataFrame) -
     """``current`` term metrics that ``stored`` ones lack ('missing') or give another average ('outdated').
 
     Terms up to a student's last one in ``accounts`` were loaded before, so
-    they are not missing.
+    they are not missing.  All three tables grow with the students and are
+    joined by merging, so that none is sent to the driver.
     """
     def side(metrics: DataFrame, name: str) -> DataFrame:
         return metrics.select(*_KEY, F.col("general_weighted_average").alias(f"{name}_average"),
                               F.col("academic_honors").alias(f"{name}_honors"))
 
-    both = (side(current, "current").join(side(stored, "stored").withColumn("held", F.lit(True)), _KEY, "left")
-            .join(accounts.select("student_number", "last_term"), "student_number", "left"))
+    both = (side(current, "current").join(side(stored, "stored").withColumn("held", F.lit(True)).hint("merge"), _KEY, "left")
+            .join(accounts.select("student_number", "last_term").hint("merge"), "student_number", "left"))
     missing = F.col("held").isNull()
     loaded_before = F.coalesce(F.col("term_code") <= F.col("last_term"), F.lit(False))
     differs = ~F.col("stored_average").eqNullSafe(F.col("current_average"))
