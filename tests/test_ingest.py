@@ -173,3 +173,14 @@ def test_pages_skip_the_passes_for_references_that_they_lack(spark, capsys):
     assert got == ["plain", "Arts & Letters <b> é", "&&amp; <i> é � '", "a & b &#", None]
     decoded.explain()
     assert "CASE WHEN Contains(" in capsys.readouterr().out
+
+
+def test_plain_cells_skip_the_pass_over_the_whole_page(spark, monkeypatch):
+    """Only a page with markup in a cell needs it; cells read the same either way."""
+    plain = "<tr><td> 1.\u2003</td><td>\n&nbsp;A &lt;b&gt;\u3000</td></tr>"  # made up for the test
+    nested = "<tr><td> x <b> y </b> z </td></tr>"
+    pages = spark.createDataFrame([(plain,), (nested,)], "html string").select(X.decode_page(F.col("html")).alias("page"))
+    cells = pages.select(X.cells_of(F.col("page"), I._TR, I._TD))
+    assert [r[0] for r in cells.collect()] == [[["1.", "A <b>"]], [["xyz"]]]
+    monkeypatch.setattr(X, "tighten_markup", lambda page: F.raise_error(F.lit("whole page read")))
+    assert pages.where("page NOT LIKE '%<b>%'").select(X.cells_of(F.col("page"), I._TR, I._TD)).first()[0] == [["1.", "A <b>"]]
