@@ -184,3 +184,13 @@ def test_plain_cells_skip_the_pass_over_the_whole_page(spark, monkeypatch):
     assert [r[0] for r in cells.collect()] == [[["1.", "A <b>"]], [["xyz"]]]
     monkeypatch.setattr(X, "tighten_markup", lambda page: F.raise_error(F.lit("whole page read")))
     assert pages.where("page NOT LIKE '%<b>%'").select(X.cells_of(F.col("page"), I._TR, I._TD)).first()[0] == [["1.", "A <b>"]]
+
+
+def test_only_cells_with_markup_get_the_pass_for_it(spark, monkeypatch):
+    """The rest of their page is left out of it."""
+    html = "<tr><td> plain </td><td> x <b> y </b> z </td><td>&nbsp;1 < 2 <i</td></tr>"  # made up for the test
+    tighten = X.tighten_markup
+    monkeypatch.setattr(X, "tighten_markup", lambda text: F.when(
+        F.contains(text, F.lit("plain")), F.raise_error(F.lit("other cells read"))).otherwise(tighten(text)))
+    pages = spark.createDataFrame([(html,)], "html string").select(X.decode_page(F.col("html")).alias("page"))
+    assert pages.select(X.cells_of(F.col("page"), I._TR, I._TD)).first()[0] == [["plain", "xyz", "1 < 2<i"]]
